@@ -148,6 +148,12 @@ def day_first_date(c: Column | str) -> Column:
     return F.date_format(F.col(c) if isinstance(c, str) else c, "dd/MM/yyyy")
 
 
+def utc_day(c: Column | str) -> Column:
+    """Calendar day in UTC of a timestamp, whatever the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def as_text(c: Column | str, null_text: str | None) -> Column:
     """Any value as text: integers in plain digits, dates ISO, null as ``null_text``."""
     col = F.col(c) if isinstance(c, str) else c

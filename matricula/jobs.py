@@ -12,9 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matricula.operators import admission as adm
+from matricula.operators import analytics as ana
+from matricula.operators import changes as chg
+from matricula.operators import credentials as cred
 from matricula.operators import dashboard as dash
 from matricula.operators import listings as lst
-from matricula.sources.tables import read_table
+from matricula.operators import outcomes as outc
+from matricula.operators import requests as req
+from matricula.operators import validation as val
+from matricula import schemas
+from matricula.plans import request_log as rlog
+from matricula.plans.lineage import fresh_dir, reliable_checkpoint
+from matricula.sources import exports as exp
+from matricula.sources import snapshots as snap
+from matricula.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str):
@@ -112,3 +124,318 @@ def participant_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrollment_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lst.enrollment_by_id(*_t(spark, tables_dir, "enrollment_requests", "enrollments"))
+
+
+# Request logs -----------------------------------------------------------------
+
+def _logs(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in (names or req.LOGS)}
+
+
+def _tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n)
+            for n in (names or ("categories", "courses", "participants", "enrollments"))}
+
+
+def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    return out_dir or fresh_dir(spark, label)
+
+
+def dedupe_request_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each log without replayed copies, ordered by seq; returns the per-log report."""
+    return req.dedupe_request_log(_logs(spark, tables_dir), _out(spark, out_dir, "deduped-logs"))
+
+
+def quarantine_malformed_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = _out(spark, out_dir, "quarantine")
+    req.quarantine_malformed_requests(_logs(spark, tables_dir, list(req.CHECKED_FIELDS)), target)
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def enrollment_request_replay_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return req.enrollment_request_replay_check(_t(spark, tables_dir, "enrollment_requests"))
+
+
+# Audits -------------------------------------------------------------------------
+
+def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.required_fields(_logs(spark, tables_dir))
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.constraint_violations(*_t(spark, tables_dir, "categories", "courses", "participants", "enrollments"))
+
+
+def form_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.form_rule_violations(_logs(spark, tables_dir))
+
+
+def existing_value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.existing_value_conflicts(_logs(spark, tables_dir), _tables(spark, tables_dir))
+
+
+def missing_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.missing_references(*_t(spark, tables_dir, "courses", "categories", "enrollments", "participants"))
+
+
+def new_enrollment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.new_enrollment_pairs(*_t(spark, tables_dir, "enrollment_requests", "enrollments"))
+
+
+def username_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.username_conflicts(*_t(spark, tables_dir, "participant_requests", "participants"))
+
+
+def referenced_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return val.referenced_parents(*_t(spark, tables_dir, "categories", "courses", "participants", "enrollments"))
+
+
+# Analyses -----------------------------------------------------------------------
+
+def distinct_participants_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.distinct_participants_by_category(*_t(spark, tables_dir, "enrollments", "courses", "categories"))
+
+
+def approx_distinct_participants_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.approx_distinct_participants_by_category(
+        *_t(spark, tables_dir, "enrollments", "courses", "categories"))
+
+
+def duplicate_participant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.duplicate_participant_groups(_t(spark, tables_dir, "participants"))
+
+
+def duplicate_enrollment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.duplicate_enrollment_pairs(_t(spark, tables_dir, "enrollments"))
+
+
+def participant_enrollment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.participant_enrollment_history(*_t(spark, tables_dir, "participants", "enrollments"))
+
+
+def course_monthly_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.course_monthly_enrollments(_t(spark, tables_dir, "enrollments"))
+
+
+def category_monthly_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.category_monthly_enrollments(*_t(spark, tables_dir, "enrollments", "courses", "categories"))
+
+
+def category_course_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.category_course_stats(*_t(spark, tables_dir, "courses", "categories"))
+
+
+def frequent_courses_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.frequent_courses_approx(_t(spark, tables_dir, "enrollments"))
+
+
+# Logins and credentials ---------------------------------------------------------
+
+def participant_by_username(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cred.participant_by_username(*_t(spark, tables_dir, "login_attempts", "participants"))
+
+
+def verify_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cred.verify_logins(*_t(spark, tables_dir, "login_attempts", "participants"))
+
+
+def failed_login_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cred.failed_login_summary(*_t(spark, tables_dir, "login_attempts", "participants"))
+
+
+# Test-scale hash cost used by the registered jobs; production callers pass a
+# stronger method (see ``matricula.functions.credentials.DEFAULT_METHOD``).
+JOB_HASH_METHOD = "pbkdf2:sha256:1000"
+
+
+def hash_passwords(spark: SparkSession, tables_dir: str, method: str = JOB_HASH_METHOD) -> DataFrame:
+    return cred.hash_passwords(_t(spark, tables_dir, "participant_requests"), method)
+
+
+def clean_usernames(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    cleared, table = cred.clean_usernames(_t(spark, tables_dir, "participants"))
+    table.write.parquet(_out(spark, out_dir, "participants-clean-usernames"))
+    return cleared
+
+
+# Batch changes ------------------------------------------------------------------
+
+def _write_table(spark: SparkSession, table: DataFrame, out_dir: str | None, label: str) -> str:
+    target = _out(spark, out_dir, label)
+    table.write.parquet(target)
+    return target
+
+
+def _materialise(outcomes: DataFrame) -> DataFrame:
+    """Outcomes are computed once and read back, so salts and ids never change."""
+    return reliable_checkpoint(outcomes)
+
+
+def register_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.register_categories(*_t(spark, tables_dir, "category_requests", "categories"))
+    outcomes = _materialise(outcomes)
+    _write_table(spark, table, out_dir, "categories-registered")
+    return outcomes
+
+
+def register_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.register_courses(*_t(spark, tables_dir, "course_requests", "courses", "categories"))
+    outcomes = _materialise(outcomes)
+    _write_table(spark, table, out_dir, "courses-registered")
+    return outcomes
+
+
+def register_participants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+    as_of: str | None = None, method: str = JOB_HASH_METHOD,
+) -> DataFrame:
+    outcomes, table, rejected = chg.register_participants(
+        *_t(spark, tables_dir, "participant_requests", "participants"), as_of=as_of, method=method)
+    outcomes = _materialise(outcomes)
+    target = _write_table(spark, table, out_dir, "participants-registered")
+    rejected.write.parquet(target + "-rejected")
+    return outcomes
+
+
+def enroll_participants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    outcomes, table = chg.enroll_participants(
+        *_t(spark, tables_dir, "enrollment_requests", "enrollments", "participants", "courses"), as_of=as_of)
+    outcomes = _materialise(outcomes)
+    _write_table(spark, table, out_dir, "enrollments-enrolled")
+    return outcomes
+
+
+def update_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.update_categories(*_t(spark, tables_dir, "category_requests", "categories"))
+    _write_table(spark, table, out_dir, "categories-updated")
+    return outcomes
+
+
+def update_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.update_courses(*_t(spark, tables_dir, "course_requests", "courses", "categories"))
+    _write_table(spark, table, out_dir, "courses-updated")
+    return outcomes
+
+
+def update_participants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, method: str = JOB_HASH_METHOD
+) -> DataFrame:
+    outcomes, table = chg.update_participants(
+        *_t(spark, tables_dir, "participant_requests", "participants"), method=method)
+    _write_table(spark, table, out_dir, "participants-updated")
+    return outcomes
+
+
+def update_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.update_enrollments(
+        *_t(spark, tables_dir, "enrollment_requests", "enrollments", "participants", "courses"))
+    _write_table(spark, table, out_dir, "enrollments-updated")
+    return outcomes
+
+
+def delete_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.delete_categories(*_t(spark, tables_dir, "category_requests", "categories", "courses"))
+    _write_table(spark, table, out_dir, "categories-deleted")
+    return outcomes
+
+
+def delete_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.delete_courses(*_t(spark, tables_dir, "course_requests", "courses", "enrollments"))
+    _write_table(spark, table, out_dir, "courses-deleted")
+    return outcomes
+
+
+def delete_participants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.delete_participants(
+        *_t(spark, tables_dir, "participant_requests", "participants", "enrollments"))
+    _write_table(spark, table, out_dir, "participants-deleted")
+    return outcomes
+
+
+def delete_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    outcomes, table = chg.delete_enrollments(*_t(spark, tables_dir, "enrollment_requests", "enrollments"))
+    _write_table(spark, table, out_dir, "enrollments-deleted")
+    return outcomes
+
+
+def admit_unique_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests, participants = _t(spark, tables_dir, "participant_requests", "participants")
+    _, _, candidate_keys = chg.participant_candidates(requests, participants)
+    return adm.admit_unique_requests(candidate_keys)
+
+
+def assign_ids(spark: SparkSession, tables_dir: str, last_id: int | None = None) -> DataFrame:
+    requests, participants = _t(spark, tables_dir, "participant_requests", "participants")
+    rows = req.requests_of(requests, "register").select("seq")
+    start = adm.max_id(participants, "participant_id") if last_id is None else last_id
+    return adm.assign_ids(rows, start, "new_id").select("seq", "new_id")
+
+
+# Exports, reports and snapshots -----------------------------------------------------
+
+def export_participants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, include_password_hash: bool = False
+) -> DataFrame:
+    """Writes the participant export (CSV with display headers) and returns it read back."""
+    target = _out(spark, out_dir, "export-participants")
+    exp.export_participants(_t(spark, tables_dir, "participants"), target, include_password_hash)
+    return exp.read_participant_export(spark, target, include_password_hash)[0]
+
+
+def export_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = _out(spark, out_dir, "export-enrollments")
+    exp.export_enrollments(_t(spark, tables_dir, "enrollments"), target)
+    return exp.read_enrollment_export(spark, target)[0]
+
+
+def export_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = _out(spark, out_dir, "export-courses")
+    exp.export_courses(_t(spark, tables_dir, "courses"), target)
+    return exp.read_course_export(spark, target)[0]
+
+
+def report_participants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, include_password_hash: bool = False
+) -> DataFrame:
+    target = _out(spark, out_dir, "report-participants")
+    exp.report_participants(_t(spark, tables_dir, "participants"), target, include_password_hash)
+    cols = list(exp.PARTICIPANT_HEADERS)[: 11 if include_password_hash else 10]
+    return exp.read_report(spark, target, schemas.PARTICIPANTS, exp.PARTICIPANT_HEADERS, cols)
+
+
+def report_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = _out(spark, out_dir, "report-enrollments")
+    exp.report_enrollments(_t(spark, tables_dir, "enrollments"), target)
+    return exp.read_report(spark, target, schemas.ENROLLMENTS, exp.ENROLLMENT_HEADERS,
+                           list(exp.ENROLLMENT_HEADERS))
+
+
+def report_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = _out(spark, out_dir, "report-courses")
+    exp.report_courses(_t(spark, tables_dir, "courses"), target)
+    return exp.read_report(spark, target, schemas.COURSES, exp.COURSE_HEADERS, list(exp.COURSE_HEADERS))
+
+
+def write_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes a verified copy of the four tables to a new folder; returns per-table counts."""
+    names = ("categories", "courses", "participants", "enrollments")
+    sources = {n: table_path(tables_dir, n) for n in names}
+    return snap.write_snapshot(_tables(spark, tables_dir), _out(spark, out_dir, "snapshot"), sources)
+
+
+def request_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    logs = _logs(spark, tables_dir, ("category_requests", "course_requests", "participant_requests",
+                                     "enrollment_requests"))
+    return outc.request_outcome_summary(logs, _tables(spark, tables_dir))
+
+
+def apply_request_log(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, segments: int = 4,
+    method: str = JOB_HASH_METHOD, as_of: str | None = None,
+) -> DataFrame:
+    """Applies the four logs segment by segment; rerun with the same ``out_dir`` to resume."""
+    logs = _logs(spark, tables_dir, rlog.LOGS)
+    return rlog.apply_request_log(spark, _tables(spark, tables_dir), logs, _out(spark, out_dir, "applied-log"),
+                                  segments=segments, method=method, as_of=as_of)
