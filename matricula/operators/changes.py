@@ -39,6 +39,7 @@ from matricula.operators.admission import (
     max_id,
 )
 from matricula.operators.requests import requests_of
+from matricula.plans.lineage import reliable_checkpoint
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 DELETED, HAS_DEPENDENTS, NOT_FOUND = "deleted", "has_dependents", "not_found"
@@ -71,7 +72,12 @@ def _outcomes(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def _number_accepted(decided: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
-    """Give accepted rows new dense ids after the largest stored id, in seq order."""
+    """Give accepted rows new dense ids after the largest stored id, in seq order.
+
+    The decided requests are checkpointed once, so the outcomes and the new
+    table are computed from the same materialised decisions.
+    """
+    decided = reliable_checkpoint(decided)
     accepted = decided.where(F.col("status") == ACCEPTED)
     numbered = assign_ids(accepted.select("seq"), max_id(table, id_col), "_new_id")
     return decided.join(numbered, "seq", "left")
@@ -272,10 +278,13 @@ def decide_enrollments(
 # Edits --------------------------------------------------------------------
 
 def _latest_accepted(decided: DataFrame, id_col: str) -> DataFrame:
-    """Mark ``applied``: the accepted request with the largest seq per id."""
+    """Mark ``applied``: the accepted request with the largest seq per id.
+
+    The result is checkpointed so the outcomes and the new table share it.
+    """
     last = decided.where(F.col("status") == ACCEPTED).groupBy(id_col).agg(F.max("seq").alias("_last"))
-    return decided.join(last, id_col, "left").withColumn(
-        "applied", F.coalesce((F.col("status") == ACCEPTED) & (F.col("seq") == F.col("_last")), F.lit(False)))
+    return reliable_checkpoint(decided.join(last, id_col, "left").withColumn(
+        "applied", F.coalesce((F.col("status") == ACCEPTED) & (F.col("seq") == F.col("_last")), F.lit(False))))
 
 
 def _apply(table: DataFrame, applied: DataFrame, id_col: str, columns: list[str]) -> DataFrame:

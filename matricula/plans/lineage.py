@@ -1,10 +1,14 @@
 """Reliable storage for checkpoints and job outputs.
 
-Long iterative plans cut their lineage with ``DataFrame.checkpoint()``, which
-writes to the shared folder the cluster names in ``spark.checkpoint.dir``.  Job
-outputs (exports, snapshots, stream sinks) go to fresh sub-folders of that same
-shared folder unless the caller names a destination.  A folder is only created
-here, never removed.
+Plans that must be computed once (iterative rounds, random salts, positions
+that depend on partitioning) cut their lineage by writing a Parquet table to
+the shared folder the cluster names in ``spark.checkpoint.dir`` and reading it
+back.  That costs one job (an eager ``DataFrame.checkpoint()`` computes its
+plan twice unless cached) and gives the optimizer real file sizes, so a small
+intermediate result can be broadcast by adaptive execution.  Job outputs
+(exports, snapshots, stream sinks) go to fresh sub-folders of that same shared
+folder unless the caller names a destination.  Folders are only created here,
+never removed.
 """
 
 from __future__ import annotations
@@ -50,6 +54,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the shared folder and read it back.
+
+    The write commits exactly one attempt per task, so even a plan with random
+    values (salts) reads back as one consistent result.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
