@@ -199,3 +199,123 @@ def update_participants(tables_dir):
         else:
             out[r["seq"]] = (pid, "rejected", [err])
     return out
+
+
+def like(text, term):
+    """Case- and accent-blind '%term%' match with % _ and backslash escapes."""
+    import re
+
+    if text is None:
+        return False
+    pattern, i, t = [], 0, fold(term)
+    while i < len(t):
+        c = t[i]
+        if c == "\\" and i + 1 < len(t):
+            pattern.append(re.escape(t[i + 1]))
+            i += 2
+            continue
+        pattern.append(".*" if c == "%" else "." if c == "_" else re.escape(c))
+        i += 1
+    return re.search("".join(pattern), fold(text), re.S) is not None
+
+
+def search_participants(tables_dir, term):
+    out = set()
+    for p in rows(tables_dir, "participants"):
+        date = p["registered_on"].isoformat() if p["registered_on"] else None
+        if term == "" or any(like(v, term) for v in (p["name"], p["email"], p["phone"], date)):
+            out.add(p["participant_id"])
+    return out
+
+
+def check_password(stored, password):
+    import hashlib
+    import hmac
+
+    if stored is None:
+        return False
+    try:
+        method, salt, expected = stored.split("$", 2)
+        parts = method.split(":")
+        if parts[0] == "pbkdf2":
+            got = hashlib.pbkdf2_hmac(parts[1], password.encode(), salt.encode(), int(parts[2])).hex()
+        elif parts[0] == "scrypt":
+            n, r, p = (int(x) for x in parts[1:4])
+            got = hashlib.scrypt(password.encode(), salt=salt.encode(), n=n, r=r, p=p,
+                                 maxmem=256 * n * r * p + 2**26, dklen=64).hex()
+        else:
+            return False
+    except (ValueError, IndexError):
+        return False
+    return hmac.compare_digest(got, expected)
+
+
+def verify_logins(tables_dir):
+    people = {}
+    for p in rows(tables_dir, "participants"):
+        if p["username"] is not None:
+            people[fold(p["username"])] = p
+    out = {}
+    for a in requests(tables_dir, "login_attempts"):
+        p = people.get(fold(strip(a["username"])))
+        if p is None:
+            out[a["seq"]] = ("unknown_user", None)
+        elif check_password(p["password_hash"], strip(a["password"])):
+            out[a["seq"]] = ("ok", p["participant_id"])
+        else:
+            out[a["seq"]] = ("wrong_password", None)
+    return out
+
+
+def update_courses(tables_dir):
+    courses = {c["course_id"] for c in rows(tables_dir, "courses")}
+    cats = {c["category_id"] for c in rows(tables_dir, "categories")}
+    out = {}
+    for r in requests(tables_dir, "course_requests", "update"):
+        dur, cat = parse_int(r["duration_hours"], INT32), parse_int(r["category_id"])
+        errs = []
+        if r["course_id"] not in courses:
+            errs.append("not_found")
+        if dur is None:
+            errs.append("duration_hours_invalid")
+        if cat is None:
+            errs.append("category_id_invalid")
+        elif cat not in cats:
+            errs.append("category_unknown")
+        if len(r["name"] or "") > 100:
+            errs.append("name_too_long")
+        out[r["seq"]] = (r["course_id"], "rejected" if errs else "accepted", errs)
+    return out
+
+
+def update_enrollments(tables_dir):
+    import datetime as dt
+
+    ids = {e["enrollment_id"] for e in rows(tables_dir, "enrollments")}
+    people = {p["participant_id"] for p in rows(tables_dir, "participants")}
+    courses = {c["course_id"] for c in rows(tables_dir, "courses")}
+
+    def date_ok(text):
+        s = strip(text)
+        if len(s) != 10 or s[4] != "-" or s[7] != "-" or not (s[:4] + s[5:7] + s[8:]).isascii() \
+                or not (s[:4] + s[5:7] + s[8:]).isdigit():
+            return False
+        try:
+            dt.date(int(s[:4]), int(s[5:7]), int(s[8:]))
+            return True
+        except ValueError:
+            return False
+
+    out = {}
+    for r in requests(tables_dir, "enrollment_requests", "update"):
+        errs = []
+        if r["enrollment_id"] not in ids:
+            errs.append("not_found")
+        if parse_int(r["participant_id"]) not in people:
+            errs.append("participant_unknown")
+        if parse_int(r["course_id"]) not in courses:
+            errs.append("course_unknown")
+        if not date_ok(r["enrolled_on"]):
+            errs.append("enrolled_on_invalid")
+        out[r["seq"]] = (r["enrollment_id"], "rejected" if errs else "accepted", errs)
+    return out
