@@ -319,3 +319,80 @@ def update_enrollments(tables_dir):
             errs.append("enrolled_on_invalid")
         out[r["seq"]] = (r["enrollment_id"], "rejected" if errs else "accepted", errs)
     return out
+
+
+def required_fields(tables_dir):
+    out = {}
+    spec = [("category_requests", ("register",), ["name"]),
+            ("course_requests", ("register",), ["name", "description", "category_id"]),
+            ("participant_requests", ("register", "update"), ["name", "email", "phone"])]
+    for log, kinds, fields in spec:
+        for r in requests(tables_dir, log, *kinds):
+            missing = [f for f in fields if strip(r[f]) == ""]
+            if missing:
+                out[(log, r["seq"])] = missing
+    return out
+
+
+def quarantine(tables_dir):
+    import datetime as dt
+
+    def bad_date(text):
+        s = strip(text)
+        if s == "":
+            return False
+        if len(s) != 10 or s[4] != "-" or s[7] != "-" or not (s[:4] + s[5:7] + s[8:]).isascii() \
+                or not (s[:4] + s[5:7] + s[8:]).isdigit():
+            return True
+        try:
+            dt.date(int(s[:4]), int(s[5:7]), int(s[8:]))
+            return False
+        except ValueError:
+            return True
+
+    spec = {"course_requests": [("duration_hours", INT32), ("category_id", INT64)],
+            "participant_requests": [("age", INT32)],
+            "enrollment_requests": [("participant_id", INT64), ("course_id", INT64), ("enrolled_on", None)]}
+    out = set()
+    for log, fields in spec.items():
+        for r in requests(tables_dir, log):
+            if r["kind"] == "delete":
+                continue
+            for f, bounds in fields:
+                if bounds is None:
+                    if bad_date(r[f]):
+                        out.add((log, r["seq"], f, r[f]))
+                elif strip(r[f]) != "" and parse_int(r[f], bounds) is None:
+                    out.add((log, r["seq"], f, r[f]))
+    return out
+
+
+def dedupe_stats(tables_dir):
+    out = {}
+    for log in ("category_requests", "course_requests", "participant_requests", "enrollment_requests",
+                "login_attempts"):
+        all_rows = rows(tables_dir, log)
+        tcol = "attempted_at" if log == "login_attempts" else "received_at"
+        unique = requests(tables_dir, log)
+        late, best = 0, None
+        for r in unique:
+            if best is not None and r[tcol] < best:
+                late += 1
+            best = r[tcol] if best is None or r[tcol] > best else best
+        out[log] = (len(all_rows), len(unique), len(all_rows) - len(unique), late)
+    return out
+
+
+def duplicate_groups(tables_dir):
+    out = set()
+    people = rows(tables_dir, "participants")
+    for field in ("name", "email", "phone"):
+        groups = {}
+        for p in people:
+            if p[field] is not None:
+                groups.setdefault(fold(strip(p[field])), []).append(p["participant_id"])
+        for ids in groups.values():
+            if len(ids) >= 2:
+                for i in ids:
+                    out.add((field, i, min(ids), len(ids)))
+    return out
