@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.text import fold, month_key, strip_text
+from matricula.plans.lineage import reliable_checkpoint
 
 # Ship this module's code inside the pandas functions, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -156,15 +157,15 @@ def frequent_courses_approx(enrollments: DataFrame, share: float = 0.01, error:
     capacity = int(round(1 / error))
     summaries = enrollments.select("course_id").mapInPandas(
         _misra_gries(capacity), "course_id long, n long")
-    summed = summaries.groupBy("course_id").agg(F.sum("n").alias("n"))
-    total = summed.where(F.col("course_id").isNull()).select(F.col("n").alias("_total"))
+    summed = reliable_checkpoint(summaries.groupBy("course_id").agg(F.sum("n").alias("n")))
     counters = summed.where(F.col("course_id").isNotNull())
-    # The (capacity+1)-th largest merged counter, from a bounded top-k.
-    cut = counters.orderBy(F.desc("n")).limit(capacity + 1).agg(
-        F.when(F.count(F.lit(1)) > capacity, F.min("n")).otherwise(F.lit(0)).alias("_cut"))
-    return counters.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(cut)).select(
-        "course_id", (F.col("n") - F.col("_cut")).alias("estimate"), "_total"
-    ).where(F.col("estimate") >= F.lit(share - error) * F.col("_total")).select("course_id", "estimate")
+    # Two scalars reach the driver: the row total and the (capacity+1)-th
+    # largest merged counter, taken from a bounded top-k.
+    total = summed.where(F.col("course_id").isNull()).agg(F.sum("n")).first()[0] or 0
+    top = counters.orderBy(F.desc("n")).limit(capacity + 1).agg(F.count(F.lit(1)), F.min("n")).first()
+    cut = top[1] if top[0] > capacity else 0
+    return counters.select("course_id", (F.col("n") - F.lit(cut)).alias("estimate")).where(
+        F.col("estimate") >= F.lit((share - error) * total))
 
 
 DISTINCT_PARTICIPANTS_BY_CATEGORY_SQL = """

@@ -128,13 +128,17 @@ def dashboard(
         F.array_sort(F.collect_list(F.struct("position", "month", "enrollments"))).alias("m")
     ).select(F.transform("m", lambda x: F.struct(x["month"].alias("month"),
                                                 x["enrollments"].alias("enrollments"))).alias("by_month"))
-    return (
-        total_courses(courses)
-        .crossJoin(total_participants(participants))
-        .crossJoin(top)
-        .crossJoin(cats)
-        .crossJoin(months)
-    )
+    # Each part is a single row; stacking them and taking the one non-null
+    # value per column combines them without any join.
+    parts = [total_courses(courses), total_participants(participants), top, cats, months]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    columns = ["total_courses", "total_participants", "top_courses", "by_category", "by_month"]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns]).select(
+        F.coalesce("total_courses", F.lit(0)).alias("total_courses"),
+        F.coalesce("total_participants", F.lit(0)).alias("total_participants"),
+        "top_courses", "by_category", "by_month")
 
 
 TOP_COURSES_SQL = """
