@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matricula.functions.text import date_malformed, int_malformed, parse_date, parse_int
 from matricula.plans.lineage import reliable_checkpoint
+from matricula.plans.ordering import is_small
 
 LOGS = ("category_requests", "course_requests", "participant_requests", "enrollment_requests", "login_attempts")
 
@@ -38,8 +39,13 @@ def late_requests(requests: DataFrame, time_col: str, group: str, num_partitions
     its maximum per group (a table bounded by partitions times groups), and
     inside a partition a window adds the local running maximum.  No task ever
     holds a whole log.  The ranged rows are checkpointed so both branches see
-    the same partitions.
+    the same partitions.  Logs whose estimated size is small use one window
+    per log instead.
     """
+    if num_partitions is None and is_small(requests):
+        earlier = Window.partitionBy(group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        return requests.withColumn(
+            "late", F.coalesce(F.col(time_col) < F.max(time_col).over(earlier), F.lit(False)))
     spark = requests.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = reliable_checkpoint(

@@ -6,6 +6,11 @@ partition and numbered locally; a table with one row per partition (its size is
 bounded by the partition count, not by the data) gives each partition its
 offset.  The ranged data is checkpointed first so that every branch sees the
 same partitioning even if a task is re-run.
+
+Inputs whose estimated size (the optimizer's statistics, the same figure Spark
+checks before broadcasting) is below ``SMALL_INPUT_BYTES`` are numbered with a
+plain window in one task instead: a handful of categories does not need a
+sampling pass and a checkpoint.
 """
 
 from __future__ import annotations
@@ -16,6 +21,17 @@ from pyspark.sql import functions as F
 from matricula.plans.lineage import reliable_checkpoint
 
 _MID, _PART, _N, _OFF = "_ord_mid", "_ord_part", "_ord_n", "_ord_off"
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
+    return estimated_bytes(df) <= limit
 
 
 def with_positions(
@@ -30,6 +46,9 @@ def with_positions(
     ``order`` must be a total order (end it with a unique key) so positions are
     reproducible.  ``start`` may be a Python int or a literal column.
     """
+    first = start if isinstance(start, Column) else F.lit(start)
+    if num_partitions is None and is_small(df):
+        return df.withColumn(name, (first - 1 + F.row_number().over(Window.orderBy(*order))).cast("long"))
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -42,7 +61,6 @@ def with_positions(
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = offsets.select(_PART, F.coalesce(F.sum(_N).over(running), F.lit(0)).alias(_OFF))
     local = F.col(_MID) - F.shiftleft(F.col(_PART), 33)
-    first = start if isinstance(start, Column) else F.lit(start)
     return (
         ranged.join(F.broadcast(offsets), _PART)
         .withColumn(name, (first + F.col(_OFF) + local).cast("long"))
