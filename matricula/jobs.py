@@ -86,11 +86,13 @@ def newest_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lst.newest_enrollments(*_t(spark, tables_dir, "enrollments", "participants", "courses"))
 
 
-def search_participants(spark: SparkSession, tables_dir: str, term: str = "jose") -> DataFrame:
+def search_participants(spark: SparkSession, tables_dir: str, term: str = "") -> DataFrame:
+    """Participants matching ``term``; the page's default empty term lists everyone."""
     return lst.search_participants(_t(spark, tables_dir, "participants"), term)
 
 
-def search_courses(spark: SparkSession, tables_dir: str, term: str = "programacion") -> DataFrame:
+def search_courses(spark: SparkSession, tables_dir: str, term: str = "") -> DataFrame:
+    """Catalog rows matching ``term``; the page's default empty term lists every course."""
     return lst.search_courses(*_t(spark, tables_dir, "courses", "categories"), term)
 
 

@@ -67,3 +67,9 @@ def upsert_course_counts(spark: SparkSession, table_dir: str, delta: DataFrame)
     merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"version={version}"))
     spark.createDataFrame([(tag, version)], LEDGER).write.mode("append").parquet(ledger_path)
     return current_version(spark, table_dir)
+
+
+COURSE_COUNTS_SQL = """
+SELECT course_id, CAST(count(*) AS BIGINT) AS enrollments FROM enrollments
+WHERE course_id IS NOT NULL GROUP BY course_id
+"""

@@ -173,3 +173,8 @@ FROM (SELECT c.course_id, c.name, CAST(count(e.participant_id) AS BIGINT) AS n
 
 TOTAL_COURSES_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_courses FROM courses"
 TOTAL_PARTICIPANTS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_participants FROM participants"
+
+MONTHLY_COUNTS_SQL = """
+SELECT strftime(enrolled_on, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS enrollments
+FROM enrollments GROUP BY 1
+"""

@@ -212,3 +212,32 @@ FROM (SELECT DISTINCT enrollment_id FROM enrollment_requests
       WHERE kind = 'update' AND enrollment_id IS NOT NULL) t
 LEFT JOIN enrollments e ON t.enrollment_id = e.enrollment_id
 """
+
+SEARCH_PARTICIPANTS_EMPTY_TERM_SQL = """
+SELECT participant_id, name, email, phone, address, age, gender, occupation, registered_on, username
+FROM participants
+"""
+
+SEARCH_COURSES_EMPTY_TERM_SQL = COURSE_CATALOG_SQL
+
+PARTICIPANT_LISTING_SQL = """
+SELECT participant_id, name, email,
+       CASE WHEN phone IS NULL OR phone = '' THEN '—' ELSE phone END AS phone,
+       CASE WHEN age IS NULL OR age = 0 THEN '—' ELSE CAST(age AS VARCHAR) END AS age,
+       CASE WHEN gender IS NULL OR gender = '' THEN '—' ELSE gender END AS gender,
+       CASE WHEN occupation IS NULL OR occupation = '' THEN '—' ELSE occupation END AS occupation,
+       CASE WHEN registered_on IS NULL THEN '—' ELSE strftime(registered_on, '%Y-%m-%d') END AS registered_on
+FROM participants
+"""
+
+SORT_CATEGORIES_BY_NAME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY strip_accents(lower(name)), category_id) AS BIGINT) AS position,
+       category_id, name, description
+FROM categories
+"""
+
+CATEGORY_OPTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY strip_accents(lower(name)), category_id) AS BIGINT) AS position,
+       category_id, name, false AS selected
+FROM categories
+"""

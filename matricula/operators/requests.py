@@ -159,3 +159,24 @@ SELECT seq, CAST(count(*) AS BIGINT) AS copies,
          AS identical
 FROM enrollment_requests GROUP BY seq HAVING count(*) > 1
 """
+
+REQUEST_LOG_AUDIT_SQL = """
+WITH arrivals AS (
+  SELECT 'category_requests' AS log, seq, received_at AS t FROM category_requests
+  UNION ALL SELECT 'course_requests', seq, received_at FROM course_requests
+  UNION ALL SELECT 'participant_requests', seq, received_at FROM participant_requests
+  UNION ALL SELECT 'enrollment_requests', seq, received_at FROM enrollment_requests
+  UNION ALL SELECT 'login_attempts', seq, attempted_at FROM login_attempts
+), counted AS (
+  SELECT log, count(*) AS rows FROM arrivals GROUP BY log
+), flagged AS (
+  SELECT log, seq, t < max(t) OVER (PARTITION BY log ORDER BY seq
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+  FROM (SELECT DISTINCT log, seq, t FROM arrivals)
+)
+SELECT c.log, CAST(c.rows AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS requests,
+       CAST(c.rows - count(*) AS BIGINT) AS replayed,
+       CAST(count(*) FILTER (WHERE f.late) AS BIGINT) AS late
+FROM counted c JOIN flagged f ON c.log = f.log
+GROUP BY c.log, c.rows
+"""

@@ -116,10 +116,11 @@ def read_labelled(
     with_corrupt = T.StructType(declared.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.schema(with_corrupt).options(**READ_OPTIONS)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
-    # Parsed rows are materialised once so the corrupt-record column can be filtered on.
-    raw = raw.cache()
     good = raw.where(F.col(CORRUPT).isNull()).select(*[F.col(headers[c]).alias(c) for c in columns])
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    # Spark refuses a query on the corrupt-record column alone, so quarantined
+    # rows keep their first field (as far as it parsed) beside the raw line.
+    first = headers[columns[0]]
+    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(first).alias(columns[0]), CORRUPT)
     return good, bad
 
 
@@ -155,3 +156,38 @@ def restore_participants(
     if quarantine_path is not None:
         bad.write.mode("errorifexists").parquet(quarantine_path)
     return good, bad
+
+
+EXPORT_PARTICIPANTS_SQL = """
+SELECT participant_id, name, email, phone, address, age, gender, occupation, registered_on, username
+FROM participants
+"""
+EXPORT_ENROLLMENTS_SQL = "SELECT enrollment_id, course_id, participant_id, enrolled_on FROM enrollments"
+EXPORT_COURSES_SQL = "SELECT course_id, name, description, duration_hours, category_id FROM courses"
+RESTORED_PARTICIPANTS_SQL = "SELECT * FROM participants"
+
+REPORT_PARTICIPANTS_SQL = """
+SELECT coalesce(CAST(participant_id AS VARCHAR), 'None') AS participant_id, coalesce(name, 'None') AS name,
+       coalesce(email, 'None') AS email, coalesce(phone, 'None') AS phone,
+       coalesce(address, 'None') AS address, coalesce(CAST(age AS VARCHAR), 'None') AS age,
+       coalesce(gender, 'None') AS gender, coalesce(occupation, 'None') AS occupation,
+       coalesce(strftime(registered_on, '%Y-%m-%d'), 'None') AS registered_on,
+       coalesce(username, 'None') AS username
+FROM participants
+"""
+
+REPORT_ENROLLMENTS_SQL = """
+SELECT coalesce(CAST(enrollment_id AS VARCHAR), '') AS enrollment_id,
+       coalesce(CAST(course_id AS VARCHAR), '') AS course_id,
+       coalesce(CAST(participant_id AS VARCHAR), '') AS participant_id,
+       coalesce(strftime(enrolled_on, '%Y-%m-%d'), '') AS enrolled_on
+FROM enrollments
+"""
+
+REPORT_COURSES_SQL = """
+SELECT coalesce(CAST(course_id AS VARCHAR), 'None') AS course_id, coalesce(name, 'None') AS name,
+       coalesce(description, 'None') AS description,
+       coalesce(CAST(duration_hours AS VARCHAR), 'None') AS duration_hours,
+       coalesce(CAST(category_id AS VARCHAR), 'None') AS category_id
+FROM courses
+"""
