@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from matricula import schemas
 from matricula.functions.text import as_text
+from matricula.plans.lineage import reliable_checkpoint
 
 # Display headers of each export, in table column order.
 PARTICIPANT_HEADERS = {
@@ -116,11 +117,12 @@ def read_labelled(
     with_corrupt = T.StructType(declared.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.schema(with_corrupt).options(**READ_OPTIONS)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
-    good = raw.where(F.col(CORRUPT).isNull()).select(*[F.col(headers[c]).alias(c) for c in columns])
-    # Spark refuses a query on the corrupt-record column alone, so quarantined
-    # rows keep their first field (as far as it parsed) beside the raw line.
-    first = headers[columns[0]]
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(first).alias(columns[0]), CORRUPT)
+    # Spark refuses queries on the corrupt-record column of a raw file, so the
+    # parsed rows are saved once as a table and split from there.
+    parsed = reliable_checkpoint(raw.select(
+        *[F.col(headers[c]).alias(c) for c in columns], F.col(CORRUPT)))
+    good = parsed.where(F.col(CORRUPT).isNull()).select(*columns)
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return good, bad
 
 
