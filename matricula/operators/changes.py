@@ -170,7 +170,7 @@ def _stored_person_keys(participants: DataFrame) -> DataFrame:
 
 
 def participant_candidates(participant_requests: DataFrame, participants: DataFrame):
-    """Stripped registration requests with their row-level verdicts.
+    """Stripped registration requests with the outcome of their row-level checks.
 
     Returns (requests with ``_required``, ``_stored_fields`` and ``_row_errors``
     columns, their (seq, field, key) entries, and the candidates' entries): a

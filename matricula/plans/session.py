@@ -33,3 +33,17 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED.items():
         spark.conf.set(key, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024) -> int:
+    """Set shuffle partitions so each holds about ``target_partition_bytes``.
+
+    Adaptive execution coalesces partitions that turn out small, so erring on
+    the high side costs little, while too few partitions spill or run out of
+    memory.  Range-partitioned numbering (``plans.ordering``) uses the same
+    count.  Returns the number set.
+    """
+    parts = max(int(spark.sparkContext.defaultParallelism), -(-int(input_bytes) // target_partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    return parts
