@@ -60,6 +60,11 @@ def stripped_or_blank(c: Column | str) -> Column:
     return F.coalesce(strip_text(c), F.lit(""))
 
 
+def blank_to_null(c: Column | str) -> Column:
+    """Stripped text, with blank (and null) as null; '0' stays '0'."""
+    return F.nullif(stripped_or_blank(c), F.lit(""))
+
+
 def is_blank(c: Column | str) -> Column:
     """True when null or empty after stripping."""
     return stripped_or_blank(c) == F.lit("")
@@ -168,6 +173,11 @@ def display_default(c: Column | str, default: str = "—", zero_is_empty: bool =
     return F.when(col.isNull() | empty, F.lit(default)).otherwise(text)
 
 
+def error_summary(errors: Column | str) -> Column:
+    """The codes of an error array joined by single spaces, as one message line."""
+    return F.array_join(F.col(errors) if isinstance(errors, str) else errors, " ")
+
+
 def error_list(*checks: tuple[Column, str]) -> Column:
     """Ordered array of the codes whose condition holds (empty when none)."""
     return F.filter(

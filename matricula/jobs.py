@@ -432,3 +432,11 @@ def apply_request_log(
     logs = _logs(spark, tables_dir, rlog.LOGS)
     return rlog.apply_request_log(spark, _tables(spark, tables_dir), logs, _out(spark, out_dir, "applied-log"),
                                   segments=segments, method=method, as_of=as_of)
+
+
+def monthly_enrollment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.monthly_enrollment_growth(_t(spark, tables_dir, "enrollments"))
+
+
+def dormant_participants(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    return ana.dormant_participants(*_t(spark, tables_dir, "participants", "enrollments"), months=months)

@@ -212,3 +212,53 @@ SELECT c.category_id, k.name AS category, CAST(count(*) AS BIGINT) AS courses,
 FROM courses c LEFT JOIN categories k ON c.category_id = k.category_id
 GROUP BY c.category_id, k.name
 """
+
+
+def monthly_enrollment_growth(enrollments: DataFrame) -> DataFrame:
+    """Per calendar month with rows: enrollments, the previous calendar month's
+    count (0 when it had none) and the change.  Rows without a date are left out.
+
+    The previous month is found by an equi-join on the shifted month key, so no
+    window orders the whole table.
+    """
+    counts = enrollments.where(F.col("enrolled_on").isNotNull()).groupBy(
+        month_key("enrolled_on").alias("month")).agg(F.count(F.lit(1)).alias("enrollments"))
+    shifted = counts.select(
+        month_key(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1)).alias("month"),
+        F.col("enrollments").alias("previous"))
+    return counts.join(shifted, "month", "left").select(
+        "month", "enrollments", F.coalesce("previous", F.lit(0)).alias("previous_enrollments"),
+        (F.col("enrollments") - F.coalesce("previous", F.lit(0))).alias("change"))
+
+
+def dormant_participants(participants: DataFrame, enrollments: DataFrame, months: int = 12) -> DataFrame:
+    """Participants without an enrollment in the ``months`` before the latest
+    enrollment date of the whole table (never-enrolled people included).
+
+    The cutoff is one scalar; each person's last date is a grouped maximum.
+    """
+    latest = enrollments.agg(F.max("enrolled_on")).first()[0]
+    last = enrollments.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(
+        F.max("enrolled_on").alias("last_enrolled_on"))
+    people = participants.select("participant_id", "name", "email").join(last, "participant_id", "left")
+    if latest is None:
+        return people
+    cutoff = F.add_months(F.lit(latest), -months)
+    return people.where(F.col("last_enrolled_on").isNull() | (F.col("last_enrolled_on") <= cutoff))
+
+
+MONTHLY_ENROLLMENT_GROWTH_SQL = """
+WITH c AS (SELECT strftime(enrolled_on, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n
+           FROM enrollments WHERE enrolled_on IS NOT NULL GROUP BY 1)
+SELECT c.month, c.n AS enrollments, coalesce(p.n, 0) AS previous_enrollments, c.n - coalesce(p.n, 0) AS change
+FROM c LEFT JOIN c p ON p.month = strftime(CAST(c.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""
+
+DORMANT_PARTICIPANTS_SQL = """
+WITH last AS (SELECT participant_id, max(enrolled_on) AS last_enrolled_on FROM enrollments
+              WHERE participant_id IS NOT NULL GROUP BY participant_id)
+SELECT p.participant_id, p.name, p.email, l.last_enrolled_on
+FROM participants p LEFT JOIN last l ON p.participant_id = l.participant_id
+WHERE l.last_enrolled_on IS NULL
+   OR l.last_enrolled_on <= CAST((SELECT max(enrolled_on) FROM enrollments) - INTERVAL 12 MONTH AS DATE)
+"""

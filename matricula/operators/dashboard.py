@@ -114,6 +114,12 @@ def chart_series(enrollments: DataFrame, courses: DataFrame, categories: DataFra
     )
 
 
+def chart_series_json(series: DataFrame) -> DataFrame:
+    """The chart series with labels and values serialised as JSON arrays."""
+    return series.select("series", F.to_json("labels").alias("labels_json"),
+                         F.to_json("values").alias("values_json"))
+
+
 def dashboard(
     courses: DataFrame, participants: DataFrame, enrollments: DataFrame, categories: DataFrame
 ) -> DataFrame:

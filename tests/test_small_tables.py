@@ -166,3 +166,27 @@ def test_edits(spark, small):
     out, table = chg.delete_courses(deletes, courses, enrollments)
     assert {r["seq"]: r["status"] for r in out.collect()} == {1: "has_dependents", 2: "deleted", 3: "not_found"}
     assert table.count() == 5
+
+
+def test_growth_and_dormant(small):
+    from matricula.operators import analytics as ana
+
+    categories, courses, participants, enrollments = small
+    growth = {r["month"]: (r["enrollments"], r["previous_enrollments"], r["change"])
+              for r in ana.monthly_enrollment_growth(enrollments).collect()}
+    assert growth == {"2024-01": (2, 0, 2), "2024-02": (3, 2, 1), "2024-12": (2, 0, 2)}
+    dormant = {r["participant_id"] for r in ana.dormant_participants(participants, enrollments, months=6).collect()}
+    # Latest date 2024-12-30, cutoff 2024-06-30: participant 2 last enrolled on 2024-12-30,
+    # participant 1 too; participant 3 only has a null date; participant 4 never enrolled.
+    assert dormant == {3, 4}
+
+
+def test_exact_username_repair_and_json_series(small):
+    categories, courses, participants, enrollments = small
+    cleared, _ = cred.clean_usernames(participants, exact=True)
+    assert {r["participant_id"] for r in cleared.collect()} == {2}
+    import json
+
+    rows = {r["series"]: r for r in dash.chart_series_json(dash.chart_series(enrollments, courses, categories)).collect()}
+    assert json.loads(rows["by_month"]["labels_json"])[0] is None
+    assert json.loads(rows["top_courses"]["values_json"]) == [3, 1, 1, 1, 0]
