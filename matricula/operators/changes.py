@@ -219,6 +219,12 @@ def participant_rows(decided: DataFrame, registered_on: Column, method: str) ->
     )
 
 
+def _request_passwords(participant_requests: DataFrame, kind: str) -> DataFrame:
+    """(seq, password) read straight from the log, so that no materialised
+    intermediate result ever holds a plain-text password."""
+    return requests_of(participant_requests, kind).select("seq", stripped_or_blank("password").alias("password"))
+
+
 def register_participants(
     participant_requests: DataFrame,
     participants: DataFrame,
@@ -228,10 +234,12 @@ def register_participants(
     """Returns (outcomes, new participants table, rejected requests without passwords).
 
     The new table holds salted hashes; hashing runs only for accepted rows.
+    Decisions are materialised without the password column.
     """
-    decided = _number_accepted(decide_registrations(participant_requests, participants),
+    decided = _number_accepted(decide_registrations(participant_requests, participants).drop("password"),
                                participants, "participant_id")
-    added = participant_rows(decided, _as_of(as_of), method)
+    with_passwords = decided.join(_request_passwords(participant_requests, "register"), "seq", "left")
+    added = participant_rows(with_passwords, _as_of(as_of), method)
     rejected = decided.where(F.col("status") == REJECTED).select(
         "seq", *[c for c in PERSON_FIELDS if c != "password"], "errors")
     return _outcomes(decided, "participant_id"), participants.unionByName(added), rejected
@@ -380,10 +388,13 @@ def update_participants(
                    .otherwise(rule_error))
     decided = reqs.withColumn("errors", F.when(first_error.isNull(), F.array().cast("array<string>"))
                               .otherwise(F.array(first_error)))
-    decided = _latest_accepted(decided.withColumn("status", _status(F.col("errors"))), "participant_id")
+    # Decisions are materialised without the password column.
+    decided = _latest_accepted(decided.withColumn("status", _status(F.col("errors"))).drop("password"),
+                               "participant_id")
 
-    latest_password = decided.where((F.col("status") == ACCEPTED) & (F.col("password") != "")).groupBy(
-        "participant_id").agg(F.max_by("password", "seq").alias("_pw"))
+    accepted = decided.where(F.col("status") == ACCEPTED).select("seq", "participant_id")
+    latest_password = accepted.join(_request_passwords(participant_requests, "update"), "seq").where(
+        F.col("password") != "").groupBy("participant_id").agg(F.max_by("password", "seq").alias("_pw"))
     new_hash = latest_password.select("participant_id", hash_column(F.col("_pw"), method).alias("_new_hash"))
     applied = decided.where("applied").select(
         "participant_id", "name", "email", "phone", "address", F.col("_age").alias("age"), "gender",

@@ -121,8 +121,11 @@ def malformed_fields(log_name: str, log: DataFrame) -> DataFrame:
 
 
 def typed_requests(log_name: str, log: DataFrame) -> DataFrame:
-    """The log's requests with every checked field parsed (null when blank or malformed)."""
-    reqs = requests_of(log)
+    """The log's requests with every checked field parsed (null when blank or malformed).
+
+    Plain-text passwords are not carried into the typed copy.
+    """
+    reqs = requests_of(log).drop("password")
     for f, k in CHECKED_FIELDS.get(log_name, []):
         reqs = reqs.withColumn(f, _parsed(f, k))
     return reqs

@@ -90,3 +90,38 @@ def test_deletes_leave_no_orphan(spark, tables_dir, job, table, children):
     child_keys = {r[key] for r in frames[2].select(key).collect()}
     assert not (deleted & child_keys)
     assert new_table.count() == frames[1].count() - len(deleted)
+
+
+def test_no_plain_text_password_is_written(spark, tmp_path):
+    import os
+    import time
+
+    from matricula.plans.lineage import shared_dir
+
+    secret = "made-up-test-secret-7391"  # made up for the test
+    people = spark.createDataFrame(
+        [(1, "Ana", "ana@example.org", "1", "", None, "", "", dt.date(2024, 1, 1), "ana", None)],
+        "participant_id long, name string, email string, phone string, address string, age int, "
+        "gender string, occupation string, registered_on date, username string, password_hash string")
+    schema = ("seq long, received_at timestamp, kind string, participant_id long, name string, email string, "
+              "phone string, address string, age string, gender string, occupation string, username string, "
+              "password string")
+    reqs = spark.createDataFrame([
+        (1, dt.datetime(2025, 1, 1), "register", None, "Luz", "luz@example.org", "2", "", "", "", "", "luz",
+         secret),
+        (2, dt.datetime(2025, 1, 2), "update", 1, "Ana", "ana@example.org", "1", "", "", "", "", "ana", secret),
+    ], schema)
+    started = time.time()
+    _, table, rejected = chg.register_participants(reqs, people, method="pbkdf2:sha256:10")
+    table.write.parquet(str(tmp_path / "registered"))
+    rejected.write.parquet(str(tmp_path / "rejected"))
+    _, edited = chg.update_participants(reqs, people, method="pbkdf2:sha256:10")
+    edited.write.parquet(str(tmp_path / "edited"))
+    roots = [str(tmp_path), shared_dir(spark)]
+    for root in roots:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                path = os.path.join(folder, name)
+                if os.path.getmtime(path) >= started - 1:
+                    with open(path, "rb") as fh:
+                        assert secret.encode() not in fh.read(), path
