@@ -396,3 +396,83 @@ def duplicate_groups(tables_dir):
                 for i in ids:
                     out.add((field, i, min(ids), len(ids)))
     return out
+
+
+EMAIL_LOCAL = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789.!#$%&'*+/=?^_`{|}~-")
+LABEL = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-")
+
+
+def email_ok(text):
+    if text.count("@") != 1:
+        return False
+    local, domain = text.split("@")
+    if not local or any(c not in EMAIL_LOCAL for c in local):
+        return False
+    for label in domain.split("."):
+        if not (1 <= len(label) <= 63) or any(c not in LABEL for c in label) or label[0] == "-" or label[-1] == "-":
+            return False
+    return True
+
+
+def form_rules(tables_dir):
+    out = set()
+    for r in requests(tables_dir, "participant_requests", "register", "update"):
+        if not email_ok(strip(r["email"])):
+            out.add(("participant_requests", r["seq"], "email_shape"))
+        if r["kind"] == "register":
+            age = parse_int(r["age"])
+            if age is not None and age < 0:
+                out.add(("participant_requests", r["seq"], "age_negative"))
+            if strip(r["gender"]) not in ("Masculino", "Femenino", "Otro"):
+                out.add(("participant_requests", r["seq"], "gender_not_listed"))
+    for r in requests(tables_dir, "category_requests", "register"):
+        if strip(r["description"]) == "":
+            out.add(("category_requests", r["seq"], "description_required"))
+    for r in requests(tables_dir, "course_requests", "update"):
+        if strip(r["duration_hours"]) == "":
+            out.add(("course_requests", r["seq"], "duration_required"))
+    return out
+
+
+def existing_conflicts(tables_dir):
+    out = set()
+    spec = [("category_requests", "categories", ["name"]), ("course_requests", "courses", ["name"]),
+            ("participant_requests", "participants", ["name", "email", "phone", "username"])]
+    for log, table, fields in spec:
+        stored = rows(tables_dir, table)
+        for field in fields:
+            counts = {}
+            for s in stored:
+                if s[field] is not None:
+                    counts[fold(s[field])] = counts.get(fold(s[field]), 0) + 1
+            for r in requests(tables_dir, log, "register"):
+                value = strip(r[field])
+                if field == "username" and value == "":
+                    continue
+                if fold(value) in counts:
+                    out.add((log, r["seq"], field, counts[fold(value)]))
+    return out
+
+
+def failed_logins(tables_dir):
+    outcome = verify_logins(tables_dir)
+    out = {}
+    for a in requests(tables_dir, "login_attempts"):
+        day = a["attempted_at"].astimezone(__import__("datetime").timezone.utc).date()
+        key = (day, strip(a["username"]))
+        n, f, u = out.get(key, (0, 0, 0))
+        o = outcome[a["seq"]][0]
+        out[key] = (n + 1, f + (o != "ok"), u + (o == "unknown_user"))
+    return out
+
+
+def new_pairs(tables_dir):
+    held = {(e["participant_id"], e["course_id"]) for e in rows(tables_dir, "enrollments")}
+    out = {}
+    for r in requests(tables_dir, "enrollment_requests", "enroll"):
+        p, c = parse_int(r["participant_id"]), parse_int(r["course_id"])
+        if p is None or c is None or (p, c) in held:
+            continue
+        first, n = out.get((p, c), (r["seq"], 0))
+        out[(p, c)] = (min(first, r["seq"]), n + 1)
+    return out

@@ -92,3 +92,42 @@ def test_constraint_violations_codes(spark, tables_dir):
     assert codes <= {"name_null", "name_too_long", "email_null", "email_too_long", "phone_too_long",
                      "address_too_long", "gender_too_long", "occupation_too_long", "username_too_long",
                      "username_duplicate", "category_unknown", "course_unknown", "participant_unknown"}
+
+
+def test_form_rule_violations(spark, tables_dir):
+    got = {tuple(r) for r in val.form_rule_violations(_logs(spark, tables_dir)).collect()}
+    assert got == model.form_rules(tables_dir)
+
+
+def test_existing_value_conflicts(spark, tables_dir):
+    tables = {n: read_table(spark, tables_dir, n) for n in ("categories", "courses", "participants")}
+    got = {tuple(r) for r in val.existing_value_conflicts(_logs(spark, tables_dir), tables).collect()}
+    assert got == model.existing_conflicts(tables_dir)
+
+
+def test_failed_login_summary(spark, tables_dir):
+    from matricula.operators import credentials as cred
+
+    out = cred.failed_login_summary(read_table(spark, tables_dir, "login_attempts"),
+                                    read_table(spark, tables_dir, "participants"))
+    got = {(r["day"], r["typed"]): (r["attempts"], r["failures"], r["unknown"]) for r in out.collect()}
+    assert got == model.failed_logins(tables_dir)
+
+
+def test_new_enrollment_pairs(spark, tables_dir):
+    out = val.new_enrollment_pairs(read_table(spark, tables_dir, "enrollment_requests"),
+                                   read_table(spark, tables_dir, "enrollments"))
+    got = {(r["participant_id"], r["course_id"]): (r["first_seq"], r["requests"]) for r in out.collect()}
+    assert got == model.new_pairs(tables_dir)
+
+
+def test_participant_by_username(spark, tables_dir):
+    from matricula.operators import credentials as cred
+
+    out = cred.participant_by_username(read_table(spark, tables_dir, "login_attempts"),
+                                       read_table(spark, tables_dir, "participants"))
+    holders = {model.fold(p["username"]): p["participant_id"] for p in model.rows(tables_dir, "participants")
+               if p["username"] is not None}
+    typed = {model.strip(a["username"]) for a in model.rows(tables_dir, "login_attempts")}
+    got = {r["typed"]: r["participant_id"] for r in out.collect()}
+    assert got == {t: holders.get(model.fold(t)) for t in typed}
