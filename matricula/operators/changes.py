@@ -268,8 +268,13 @@ def decide_enrollments(
         "seq", "received_at",
         parse_int("participant_id").alias("participant_id"), parse_int("course_id").alias("course_id"))
     pair = ["participant_id", "course_id"]
-    held = enrollments.where(F.col("participant_id").isNotNull() & F.col("course_id").isNotNull()).select(
-        *pair).distinct().withColumn("_held", F.lit(True))
+    # Only pairs the batch asks for matter: filter the enrollments to them first
+    # (a broadcast semi join when the batch is small) instead of aggregating
+    # every stored pair.
+    asked = reqs.where(F.col("participant_id").isNotNull() & F.col("course_id").isNotNull()).select(
+        *pair).distinct()
+    held = enrollments.select(*pair).join(asked, pair, "left_semi").distinct().withColumn(
+        "_held", F.lit(True))
     people = participants.select("participant_id", F.lit(True).alias("_person"))
     titles = courses.select("course_id", F.lit(True).alias("_course"))
     reqs = reqs.join(held, pair, "left").join(people, "participant_id", "left").join(titles, "course_id", "left")
@@ -440,8 +445,10 @@ def _delete(
     stored = table.select(id_col, F.lit(True).alias("_exists"))
     reqs = reqs.join(stored, id_col, "left")
     blocked = None
+    asked = reqs.where(F.col(id_col).isNotNull()).select(id_col).distinct()
     for child, key in children:
-        refs = child.where(F.col(key).isNotNull()).select(F.col(key).alias(id_col)).distinct()
+        # Only the requested ids matter: semi-join the child rows to them first.
+        refs = child.select(F.col(key).alias(id_col)).join(asked, id_col, "left_semi").distinct()
         blocked = refs if blocked is None else blocked.unionByName(refs)
     if blocked is not None:
         reqs = reqs.join(blocked.distinct().withColumn("_blocked", F.lit(True)), id_col, "left")

@@ -173,8 +173,11 @@ def new_enrollment_pairs(enrollment_requests: DataFrame, enrollments: DataFrame)
         F.col("participant_id").isNotNull() & F.col("course_id").isNotNull()
     ).groupBy("participant_id", "course_id").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("requests"))
-    held = enrollments.select("participant_id", "course_id")
-    return asked.join(held, ["participant_id", "course_id"], "left_anti")
+    pair = ["participant_id", "course_id"]
+    # Filter the enrollments to the asked pairs first (a broadcast semi join when
+    # the batch is small), then drop those pairs: the full table is never shuffled.
+    held = enrollments.select(*pair).join(asked.select(*pair), pair, "left_semi").distinct()
+    return asked.join(held, pair, "left_anti")
 
 
 def username_conflicts(participant_requests: DataFrame, participants: DataFrame) -> DataFrame:
