@@ -49,9 +49,14 @@ def _as_of(as_of: dt.date | str | None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of).cast("date")
 
 
-def _stored_keys(table: DataFrame, column: str) -> DataFrame:
-    """Distinct folded values of a stored column, flagged."""
-    return table.where(F.col(column).isNotNull()).select(fold(column).alias("_key")).distinct().withColumn(
+def _stored_keys(table: DataFrame, column: str, asked: DataFrame) -> DataFrame:
+    """Folded stored values of ``column`` that some request asks for, flagged.
+
+    The stored values are first semi-joined to the requested keys (a broadcast
+    when the batch is small), so only matching values are shuffled.
+    """
+    stored = table.where(F.col(column).isNotNull()).select(fold(column).alias("_key"))
+    return stored.join(asked.select("_key").distinct(), "_key", "left_semi").distinct().withColumn(
         "_stored", F.lit(True))
 
 
@@ -88,7 +93,8 @@ def _number_accepted(decided: DataFrame, table: DataFrame, id_col: str) -> DataF
 def register_categories(category_requests: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
     reqs = requests_of(category_requests, "register").select(
         "seq", stripped_or_blank("name").alias("name"), stripped_or_blank("description").alias("description"))
-    reqs = reqs.withColumn("_key", fold("name")).join(_stored_keys(categories, "name"), "_key", "left")
+    reqs = reqs.withColumn("_key", fold("name"))
+    reqs = reqs.join(_stored_keys(categories, "name", reqs), "_key", "left")
     required = F.col("name") == ""
     stored = F.coalesce("_stored", F.lit(False))
     too_long = length_over("name", schemas.LIMITS["categories"]["name"])
@@ -112,8 +118,8 @@ def register_courses(
     reqs = (reqs.withColumn("_cat", parse_int("category_id"))
             .join(known, "_cat", "left")
             .withColumn("_key", fold("name"))
-            .join(_stored_keys(courses, "name"), "_key", "left")
             .withColumn("_duration", parse_int("duration_hours", 32)))
+    reqs = reqs.join(_stored_keys(courses, "name", reqs), "_key", "left")
     name_required = F.col("name") == ""
     description_required = F.col("description") == ""
     category_required = F.col("category_id") == ""
@@ -159,14 +165,16 @@ def _person_keys() -> dict[str, Column]:
     }
 
 
-def _stored_person_keys(participants: DataFrame) -> DataFrame:
-    """(field, key) of every stored name, email, phone and username."""
+def _stored_person_keys(participants: DataFrame, asked: DataFrame) -> DataFrame:
+    """(field, key) of the stored names, emails, phones and usernames that some
+    request asks for; stored values are filtered to the asked keys first."""
     parts = None
     for field in UNIQUE_PERSON_FIELDS:
         part = participants.where(F.col(field).isNotNull()).select(
             F.lit(field).alias("field"), fold(field).alias("key"))
         parts = part if parts is None else parts.unionByName(part)
-    return parts.distinct()
+    wanted = asked.select("field", "key").distinct()
+    return parts.join(wanted, ["field", "key"], "left_semi").distinct()
 
 
 def participant_candidates(participant_requests: DataFrame, participants: DataFrame):
@@ -180,7 +188,7 @@ def participant_candidates(participant_requests: DataFrame, participants: DataFr
         "seq", "received_at", *[stripped_or_blank(c).alias(c) for c in PERSON_FIELDS]
     ).withColumn("_age", parse_int("age", 32))
     entries = key_entries(reqs, _person_keys())
-    stored_hits = entries.join(_stored_person_keys(participants), ["field", "key"], "left_semi").groupBy(
+    stored_hits = entries.join(_stored_person_keys(participants, entries), ["field", "key"], "left_semi").groupBy(
         "seq").agg(F.collect_set("field").alias("_stored_fields"))
     reqs = reqs.join(stored_hits, "seq", "left").withColumn(
         "_stored_fields", F.coalesce("_stored_fields", F.array().cast("array<string>")))

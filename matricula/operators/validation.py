@@ -109,9 +109,11 @@ def form_rule_violations(logs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def stored_key_counts(table: DataFrame, column: str) -> DataFrame:
-    """(_key, matches): stored rows per folded value of ``column`` (nulls left out)."""
-    return (table.where(F.col(column).isNotNull()).groupBy(fold(column).alias("_key"))
+def stored_key_counts(table: DataFrame, column: str, asked: DataFrame) -> DataFrame:
+    """(_key, matches): stored rows per folded value of ``column`` (nulls left
+    out), only for the keys in ``asked``; stored values are filtered first."""
+    stored = table.where(F.col(column).isNotNull()).select(fold(column).alias("_key"))
+    return (stored.join(asked.select("_key").distinct(), "_key", "left_semi").groupBy("_key")
             .agg(F.count(F.lit(1)).alias("matches")))
 
 
@@ -135,7 +137,7 @@ def existing_value_conflicts(logs: dict[str, DataFrame], tables: dict[str, DataF
                 keyed = keyed.where(F.col("_v") != "")
             keyed = keyed.select("seq", fold("_v").alias("_key"))
             parts.append(
-                keyed.join(stored_key_counts(tables[table_name], field), "_key").select(
+                keyed.join(stored_key_counts(tables[table_name], field, keyed), "_key").select(
                     F.lit(log_name).alias("log"), "seq", F.lit(field).alias("field"), "matches")
             )
     return reduce(DataFrame.unionByName, parts)
