@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula import schemas
-from matricula.functions.credentials import DEFAULT_METHOD, hash_column
+from matricula.functions.credentials import DEFAULT_METHOD, hash_column, spread_for_hashing
 from matricula.functions.text import (
     error_list,
     fold,
@@ -217,7 +217,7 @@ def decide_registrations(participant_requests: DataFrame, participants: DataFram
 
 def participant_rows(decided: DataFrame, registered_on: Column, method: str) -> DataFrame:
     """Table rows of the accepted registrations (``_new_id`` already assigned)."""
-    accepted = decided.where(F.col("status") == ACCEPTED)
+    accepted = spread_for_hashing(decided.where(F.col("status") == ACCEPTED), "seq")
     password = F.when(F.col("password") != "", F.col("password"))
     return accepted.select(
         F.col("_new_id").alias("participant_id"), "name", "email", "phone", "address",
@@ -408,7 +408,8 @@ def update_participants(
     accepted = decided.where(F.col("status") == ACCEPTED).select("seq", "participant_id")
     latest_password = accepted.join(_request_passwords(participant_requests, "update"), "seq").where(
         F.col("password") != "").groupBy("participant_id").agg(F.max_by("password", "seq").alias("_pw"))
-    new_hash = latest_password.select("participant_id", hash_column(F.col("_pw"), method).alias("_new_hash"))
+    new_hash = spread_for_hashing(latest_password, "participant_id").select(
+        "participant_id", hash_column(F.col("_pw"), method).alias("_new_hash"))
     applied = decided.where("applied").select(
         "participant_id", "name", "email", "phone", "address", F.col("_age").alias("age"), "gender",
         "occupation", F.when(F.col("username") != "", F.col("username")).alias("username"))
