@@ -131,3 +131,23 @@ def test_participant_by_username(spark, tables_dir):
     typed = {model.strip(a["username"]) for a in model.rows(tables_dir, "login_attempts")}
     got = {r["typed"]: r["participant_id"] for r in out.collect()}
     assert got == {t: holders.get(model.fold(t)) for t in typed}
+
+
+def test_small_and_distributed_paths_agree(spark, tables_dir):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    logs = _logs(spark, tables_dir)
+    arrivals = reduce(DataFrame.unionByName, [
+        log.select(F.lit(n).alias("log"), "seq", F.col(req.time_column(log)).alias("received_at"))
+        for n, log in logs.items()]).dropDuplicates(["log", "seq"])
+    small = {(r["log"], r["seq"]): r["late"] for r in req.late_requests(arrivals, "received_at", "log").collect()}
+    spread = {(r["log"], r["seq"]): r["late"] for r in
+              req.late_requests(arrivals, "received_at", "log", num_partitions=5).collect()}
+    assert small == spread
+    enrollments = read_table(spark, tables_dir, "enrollments")
+    order = [F.desc_nulls_last("enrolled_on"), F.asc("enrollment_id")]
+    a = {r["enrollment_id"]: r["position"] for r in with_positions(enrollments, order).collect()}
+    b = {r["enrollment_id"]: r["position"] for r in with_positions(enrollments, order, num_partitions=6).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
