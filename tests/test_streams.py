@@ -88,3 +88,23 @@ def test_registration_stream_equals_batch(spark, tmp_path, small_dir):
     assert got == want
     added = spark.read.schema(schemas.PARTICIPANTS).parquet(str(tmp_path / "sink" / "participants_added"))
     assert "password" not in added.columns
+
+
+def test_enrollment_stream_resumes_after_stop(spark, tmp_path, small_dir):
+    staged, src = str(tmp_path / "staged"), str(tmp_path / "src")
+    arrive(spark, small_dir, "enrollment_requests", staged, 3)
+    files = sorted((f for f in os.listdir(staged) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(staged, f)))
+    e, p, c = (read_table(spark, small_dir, n) for n in ("enrollments", "participants", "courses"))
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    # First run sees the first files only; the rest arrive while the query is stopped.
+    for batch_files in (files[:-1], files[-1:]):
+        for name in batch_files:
+            spark.read.parquet(os.path.join(staged, name)).write.mode("append").parquet(src)
+        streams.stream_enrollment_requests(spark, src, e, p, c, sink, ck, files_per_batch=1)
+    got = {r["seq"]: (r["status"], r["enrollment_id"], list(r["errors"])) for r in
+           streams.stream_outcomes(spark, sink, streams.ENROLL_OUTCOME).collect()}
+    batch, _ = chg.enroll_participants(read_table(spark, small_dir, "enrollment_requests"), e, p, c)
+    assert got == {r["seq"]: (r["status"], r["enrollment_id"], list(r["errors"])) for r in batch.collect()}
+    added = spark.read.schema(schemas.ENROLLMENTS).parquet(os.path.join(sink, "enrollments_added"))
+    assert added.count() == added.select("enrollment_id").distinct().count()
