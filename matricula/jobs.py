@@ -2,10 +2,11 @@
 
 Each job reads the tables it needs from ``tables_dir`` (a folder with one
 Parquet dataset per table, see ``matricula.schemas``) and calls the operators
-that do the work.  Jobs that must write data (exports, snapshots, new table
-versions, stream sinks) write to a fresh folder under the cluster's shared
-checkpoint folder unless an ``out_dir`` is given, and return what they wrote,
-read back.
+that do the work.  Jobs that must write data write to a fresh folder under the
+cluster's shared checkpoint folder unless an ``out_dir`` is given: exports and
+reports return what they wrote, read back; change jobs write the new table
+version and return one outcome row per request; snapshot jobs return per-table
+counts.
 """
 
 from __future__ import annotations
