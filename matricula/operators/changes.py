@@ -90,7 +90,8 @@ def _number_accepted(decided: DataFrame, table: DataFrame, id_col: str) -> DataF
 
 # Registrations --------------------------------------------------------------
 
-def register_categories(category_requests: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decide_categories(category_requests: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category registrations with ``status`` and ``errors`` (no ids yet)."""
     reqs = requests_of(category_requests, "register").select(
         "seq", stripped_or_blank("name").alias("name"), stripped_or_blank("description").alias("description"))
     reqs = reqs.withColumn("_key", fold("name"))
@@ -102,16 +103,18 @@ def register_categories(category_requests: DataFrame, categories: DataFrame) ->
     taken = stored | (F.col("_first") < F.col("seq"))
     first_errors = error_list((required, "name_required"), (taken, "name_taken"))
     errors = F.when(F.size(first_errors) > 0, first_errors).otherwise(error_list((too_long, "name_too_long")))
-    decided = _number_accepted(reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors"))),
-                               categories, "category_id")
+    return reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors")))
+
+
+def register_categories(category_requests: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    decided = _number_accepted(decide_categories(category_requests, categories), categories, "category_id")
     added = decided.where(F.col("status") == ACCEPTED).select(
         F.col("_new_id").alias("category_id"), "name", "description")
     return _outcomes(decided, "category_id"), categories.unionByName(added)
 
 
-def register_courses(
-    course_requests: DataFrame, courses: DataFrame, categories: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def decide_courses(course_requests: DataFrame, courses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Course registrations with ``status`` and ``errors`` (no ids yet)."""
     reqs = requests_of(course_requests, "register").select(
         "seq", *[stripped_or_blank(c).alias(c) for c in ("name", "description", "duration_hours", "category_id")])
     known = categories.select(F.col("category_id").alias("_cat"), F.lit(True).alias("_known"))
@@ -137,8 +140,13 @@ def register_courses(
         (taken, "name_taken"))
     later_errors = error_list((too_long, "name_too_long"), (duration_invalid, "duration_hours_invalid"))
     errors = F.when(F.size(first_errors) > 0, first_errors).otherwise(later_errors)
-    decided = _number_accepted(reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors"))),
-                               courses, "course_id")
+    return reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors")))
+
+
+def register_courses(
+    course_requests: DataFrame, courses: DataFrame, categories: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    decided = _number_accepted(decide_courses(course_requests, courses, categories), courses, "course_id")
     added = decided.where(F.col("status") == ACCEPTED).select(
         F.col("_new_id").alias("course_id"), "name", "description",
         F.col("_duration").alias("duration_hours"), F.col("_cat").alias("category_id"))

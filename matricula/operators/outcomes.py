@@ -28,17 +28,18 @@ def outcome_codes(outcomes: DataFrame, log: str, kind: str) -> DataFrame:
 def request_outcome_summary(logs: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
     """Outcome counts of every register, enroll, update and delete job over whole logs.
 
-    Registration outcomes do not depend on password hashes, so no hash is computed.
+    Registration outcomes depend neither on new ids nor on password hashes, so
+    neither is computed.
     """
     cat, crs = logs["category_requests"], logs["course_requests"]
     ppl, enr = logs["participant_requests"], logs["enrollment_requests"]
     categories, courses = tables["categories"], tables["courses"]
     participants, enrollments = tables["participants"], tables["enrollments"]
     parts = [
-        outcome_codes(chg.register_categories(cat, categories)[0], "category_requests", "register"),
+        outcome_codes(chg.decide_categories(cat, categories), "category_requests", "register"),
         outcome_codes(chg.update_categories(cat, categories)[0], "category_requests", "update"),
         outcome_codes(chg.delete_categories(cat, categories, courses)[0], "category_requests", "delete"),
-        outcome_codes(chg.register_courses(crs, courses, categories)[0], "course_requests", "register"),
+        outcome_codes(chg.decide_courses(crs, courses, categories), "course_requests", "register"),
         outcome_codes(chg.update_courses(crs, courses, categories)[0], "course_requests", "update"),
         outcome_codes(chg.delete_courses(crs, courses, enrollments)[0], "course_requests", "delete"),
         outcome_codes(chg.decide_registrations(ppl, participants), "participant_requests", "register"),

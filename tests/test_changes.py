@@ -125,3 +125,29 @@ def test_no_plain_text_password_is_written(spark, tmp_path):
                 if os.path.getmtime(path) >= started - 1:
                     with open(path, "rb") as fh:
                         assert secret.encode() not in fh.read(), path
+
+
+def test_outcome_summary_matches_job_outcomes(spark, tables_dir):
+    from collections import Counter
+
+    from matricula.operators import outcomes
+
+    names = ("categories", "courses", "participants", "enrollments")
+    tables = {n: read_table(spark, tables_dir, n) for n in names}
+    logs = {n: read_table(spark, tables_dir, n) for n in
+            ("category_requests", "course_requests", "participant_requests", "enrollment_requests")}
+    summary = {(r["log"], r["kind"], r["code"]): r["requests"] for r in
+               outcomes.request_outcome_summary(logs, tables).collect()}
+    expected = Counter()
+    for seq, (status, _, errors) in model.register_categories(tables_dir).items():
+        for code in (["accepted"] if status == "accepted" else errors):
+            expected[("category_requests", "register", code)] += 1
+    for seq, (status, _, errors) in model.register_courses(tables_dir).items():
+        for code in (["accepted"] if status == "accepted" else errors):
+            expected[("course_requests", "register", code)] += 1
+    for seq, (status, _, errors) in model.enroll_participants(tables_dir).items():
+        for code in (["accepted"] if status == "accepted" else errors):
+            expected[("enrollment_requests", "enroll", code)] += 1
+    for key, count in expected.items():
+        assert summary[key] == count, key
+    assert {k for k in summary if k[1] in ("register", "enroll") and k[0] != "participant_requests"} == set(expected)
