@@ -6,10 +6,11 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -143,7 +144,7 @@ class ByteBpe:
                 ids.frombytes(self._plain(part))
         return ids
 
-    def decode(self, ids: array) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """Text of token ids: their vocabulary strings joined, read as UTF-8."""
         strings = self.strings
         return b"".join([strings[i] for i in ids]).decode("utf-8", "replace")
@@ -206,11 +207,13 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
 
 def _encode(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.Array:
     ids = [bpe.encode(text.as_py() or "") for text in batch.column("text")]
-    return pa.array(ids, pa.list_(pa.int32()))
+    ends = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join([i.tobytes() for i in ids]), np.int32))
 
 
 def _decode(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.Array:
-    return pa.array([bpe.decode(ids.as_py() or ()) for ids in batch.column("token_ids")], pa.string())
+    texts = [bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in batch.column("token_ids")]
+    return pa.array(texts, pa.string())
 
 
 def _with_column(docs: DataFrame, definition: str, name: str, kind: T.DataType, make) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matricula.llm.keyfilter import key_bits, may_have
 from matricula.llm.similar import similar_components
 from matricula.llm.sketches import band_keys, sketch
 from matricula.llm.words import Words, mix, runs, slices, split_words
@@ -52,13 +53,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                 ["doc_id", "n_shingles", "name_a", "name_b", "bands"])
 
 
-def _packed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _packed_sets(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sets of the documents whose ids may be among the ``wanted``."""
     for batch in batches:
+        batch = batch.filter(pa.array(may_have(wanted, batch.column("doc_id").to_numpy())))
         for first, end, data, offsets in slices(batch.column("text")):
             keys, bounds = shingle_sets(split_words(data, offsets, fold_case=True), width)
             packed = [keys[bounds[i]:bounds[i + 1]].tobytes() for i in range(end - first)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:end], pa.array(packed, pa.binary())], ["id", "members"])
+                [batch.column("doc_id")[first:end], pa.array(packed, pa.binary())], ["id", "item"])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -81,14 +84,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc_id long, n_shingles long, name_a long, name_b long, bands array<long>"))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     texts = usable.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("id"))
-    chosen = usable.join(texts, ["name_a", "name_b"]).where("doc_id = id")
-    buckets = chosen.select(F.explode("bands").alias("bucket"), "id")
+    chosen = reliable_checkpoint(usable.join(texts, ["name_a", "name_b"]).where("doc_id = id").select("id", "bands"))
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        return wanted.mapInArrow(lambda it: _packed_sets(it, width), "id long, members binary")
+    def items_of(ids: DataFrame) -> DataFrame:
+        bits = docs.sparkSession.sparkContext.broadcast(key_bits(ids, "id"))
+        return docs.where("doc_id is not null").mapInArrow(
+            lambda it: _packed_sets(it, width, bits.value), "id long, item binary")
 
-    found = similar_components(buckets, sets_of, percent)
+    found = similar_components(chosen, items_of, percent)
     groups = texts.join(found, "id", "left").select("name_a", "name_b", F.coalesce("component", "id").alias("group"))
     return (
         signed.select("doc_id", "n_shingles", "name_a", "name_b")

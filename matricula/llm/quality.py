@@ -179,3 +179,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m, limit = shared.value, np.log(least / (1 - least))
+        for batch in batches:
+            good = [quality_logits(data, offsets, m) >= limit for _, _, data, offsets in slices(batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate(good))) if good else batch
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.llm import bpe, pages, quality, repeats, toxicity, vectors
+from matricula.llm import bpe, decontamination, language_model, lines, pages, quality, repeats, toxicity, vectors
 from matricula.llm import near_duplicates as near
 from matricula.llm.samples import fold, labelled_texts
 
@@ -63,3 +63,21 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from four folds in five."""
+    docs = read(spark, tables_dir, "documents")
+    seen = docs.where(F.coalesce(fold("doc_id", 5) != 1, F.lit(True)))
+    return language_model.score_texts(docs, seen).withColumn(
+        "held_out", F.coalesce(fold("doc_id", 5) == 1, F.lit(False)))
+
+
+def without_similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document after removing lines that resemble an earlier line of the corpus."""
+    return lines.drop_similar_lines(read(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of documents and the benchmark items found in them."""
+    return decontamination.benchmark_matches(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matricula.llm.keyfilter import key_bits, may_have
 from matricula.llm.words import Words, mix, runs, slices, split_words, stretches
 from matricula.plans.lineage import reliable_checkpoint
 
@@ -60,15 +61,20 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at]
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int, with_sides: bool) -> Iterator[pa.RecordBatch]:
+def _anchor_rows(
+    batches: Iterator[pa.RecordBatch], window: int, wanted: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Anchors with the hashes of their sides, or the places of those that may be ``wanted``."""
     for batch in batches:
         for first, _, data, offsets in slices(batch.column("text")):
             words = split_words(data, offsets)
             at, keys = anchors(words, window)
             text = np.searchsorted(words.bounds, at, "right") - 1
-            if with_sides:
+            if wanted is None:
                 yield _record(anchor=keys.view(np.int64), **_sides(words, at, text))
             else:
+                keep = may_have(wanted, keys)
+                at, keys, text = at[keep], keys[keep], text[keep]
                 rows = batch.column("row_key").take(pa.array(first + text))
                 yield _record(anchor=keys.view(np.int64), row_key=rows, place=(at - words.bounds[text]).astype(np.int32))
 
@@ -172,17 +178,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Equal rows share a key, and with it the places of their repeats.
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    repeated = (
+    repeated = reliable_checkpoint(
         rows.select("text")
-        .mapInArrow(lambda it: _anchor_rows(it, window, True), "anchor long, ahead long, behind long")
+        .mapInArrow(lambda it: _anchor_rows(it, window), "anchor long, ahead long, behind long")
         .groupBy("anchor").agg(
             F.count(F.lit(1)).alias("n"), (F.min("ahead") == F.max("ahead")).alias("ahead"),
             (F.min("behind") == F.max("behind")).alias("behind"))
         .where("n > 1").select("anchor", "ahead", "behind")
     )
+    bits = docs.sparkSession.sparkContext.broadcast(key_bits(repeated, "anchor"))
     spots = (
         rows.select("row_key", "text")
-        .mapInArrow(lambda it: _anchor_rows(it, window, False), "anchor long, row_key long, place int")
+        .mapInArrow(lambda it: _anchor_rows(it, window, bits.value), "anchor long, row_key long, place int")
         .join(repeated, "anchor")
         .groupBy("row_key").agg(F.collect_set(F.struct("place", "ahead", "behind")).alias("spots"))
     )

@@ -17,15 +17,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm.components import connected_components
+from matricula.llm.keyfilter import key_bits, may_have
 from matricula.plans.lineage import reliable_checkpoint
 
 BLOCK = 128
 
 
-def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """Members ``(bucket, id, low, high)`` of the buckets that hold two ids at least."""
-    ends = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return buckets.join(ends, "bucket")
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Members ``(bucket, id, low, high)`` of the buckets that hold two ids at least.
+
+    ``signed`` has an ``id`` and the keys of its buckets, ``bands``.
+    """
+    ends = reliable_checkpoint(
+        signed.select(F.explode("bands").alias("bucket"), "id")
+        .groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
+    bits = signed.sparkSession.sparkContext.broadcast(key_bits(ends, "bucket"))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands")
+            buckets = bands.flatten().to_numpy()
+            ids = np.repeat(batch.column("id").to_numpy(), np.diff(bands.offsets.to_numpy()))
+            keep = may_have(bits.value, buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets[keep]), pa.array(ids[keep])], ["bucket", "id"])
+
+    return signed.select("id", "bands").mapInArrow(likely, "bucket long, id long").distinct().join(ends, "bucket")
 
 
 def end_pairs(members: DataFrame) -> DataFrame:
@@ -68,32 +84,35 @@ def open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
     return outer.union(every)
 
 
+def unpacked(item: bytes) -> np.ndarray:
+    """A set packed as its sorted 64-bit keys."""
+    return np.frombuffer(item, np.uint64)
+
+
 def similar_components(
-    buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int
+    signed: DataFrame, items_of: Callable[[DataFrame], DataFrame], percent: int, set_of: Callable[[bytes], np.ndarray] = unpacked
 ) -> DataFrame:
     """``(id, component)`` of all ids linked by a Jaccard similarity of ``percent`` or more.
 
-    ``buckets (bucket, id)`` proposes what to compare.  ``sets_of(ids)`` returns
-    ``(id, members)`` for a DataFrame of ids, where ``members`` packs the sorted distinct
-    64-bit keys of the whole set.
+    ``signed (id, bands)`` proposes what to compare: ids that share a band.  ``items_of(ids)``
+    returns ``(id, item)`` for the ids of a DataFrame, each once; it may return some more.
+    ``set_of(item)`` is the sorted array of the distinct members of an item's whole set.
     """
-    members = reliable_checkpoint(shared_buckets(buckets))
-    sets = reliable_checkpoint(sets_of(members.select("id").distinct()))
+    members = reliable_checkpoint(shared_buckets(signed))
+    items = reliable_checkpoint(items_of(members.select("id").distinct()))
     pairs = end_pairs(members)
     both = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
-        # Sets of too different sizes can't reach the similarity.
-        .where(F.least(F.length("left"), F.length("right")) * 100 >= F.greatest(F.length("left"), F.length("right")) * percent)
+        pairs.join(items.select(F.col("id").alias("a"), F.col("item").alias("left")), "a")
+        .join(items.select(F.col("id").alias("b"), F.col("item").alias("right")), "b")
     )
-    links = reliable_checkpoint(both.mapInArrow(lambda it: _confirm(it, percent), "a long, b long"))
+    links = reliable_checkpoint(both.mapInArrow(lambda it: _confirm(it, percent, set_of), "a long, b long"))
     found = connected_components(links)
     blocks = reliable_checkpoint(open_blocks(members, found))
     if blocks.isEmpty():
         return found
     more = (
-        blocks.join(sets, "id").groupBy("bucket", "i", "j")
-        .applyInArrow(lambda t: _compare_block(t, percent), "a long, b long")
+        blocks.join(items, "id").groupBy("bucket", "i", "j")
+        .applyInArrow(lambda t: _compare_block(t, percent, set_of), "a long, b long")
     )
     known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
     return connected_components(known.union(more))
@@ -108,21 +127,23 @@ def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (small + large - common)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _confirm(
+    batches: Iterator[pa.RecordBatch], percent: int, set_of: Callable[[bytes], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = batch.column("left"), batch.column("right")
         keep = [
-            alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+            alike(set_of(x.as_py()), set_of(y.as_py()), percent)
             for x, y in zip(left, right, strict=True)
         ]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compare_block(block: pa.Table, percent: int) -> pa.Table:
+def _compare_block(block: pa.Table, percent: int, set_of: Callable[[bytes], np.ndarray]) -> pa.Table:
     """Links between components of one block; a component that is joined isn't compared again."""
     ids, names = block.column("id").to_numpy(), block.column("component").to_numpy()
     outer = block.column("outer").to_numpy(zero_copy_only=False)
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("members")]
+    sets = [set_of(x.as_py()) for x in block.column("item")]
     root = {name: name for name in names.tolist()}
 
     def find(x: int) -> int:

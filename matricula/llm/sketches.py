@@ -30,7 +30,8 @@ def sketch(elements: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     for turn in range(2 * bins):
         if not len(owner):
             break
-        h = mix(elements ^ _SEEDS[turn])
+        h = (elements ^ _SEEDS[turn]) * np.uint64(0xFF51AFD7ED558CCD)
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xC4CEB9FE1A85EC53)
         if turn < bins:
             column = ((h >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
         else:
