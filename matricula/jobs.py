@@ -19,10 +19,12 @@ from matricula.operators import changes as chg
 from matricula.operators import credentials as cred
 from matricula.operators import dashboard as dash
 from matricula.operators import listings as lst
+from matricula.operators import messages
 from matricula.operators import outcomes as outc
 from matricula.operators import requests as req
 from matricula.operators import validation as val
 from matricula import schemas
+from matricula.functions.credentials import DEFAULT_METHOD
 from matricula.plans import request_log as rlog
 from matricula.plans.lineage import fresh_dir
 from matricula.sources import exports as exp
@@ -229,7 +231,7 @@ def category_course_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_courses_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ana.frequent_courses_approx(_t(spark, tables_dir, "enrollments"))
+    return ana.frequent_courses(_t(spark, tables_dir, "enrollments"))
 
 
 # Logins and credentials ---------------------------------------------------------
@@ -246,12 +248,7 @@ def failed_login_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cred.failed_login_summary(*_t(spark, tables_dir, "login_attempts", "participants"))
 
 
-# Test-scale hash cost used by the registered jobs; production callers pass a
-# stronger method (see ``matricula.functions.credentials.DEFAULT_METHOD``).
-JOB_HASH_METHOD = "pbkdf2:sha256:1000"
-
-
-def hash_passwords(spark: SparkSession, tables_dir: str, method: str = JOB_HASH_METHOD) -> DataFrame:
+def hash_passwords(spark: SparkSession, tables_dir: str, method: str = DEFAULT_METHOD) -> DataFrame:
     return cred.hash_passwords(_t(spark, tables_dir, "participant_requests"), method)
 
 
@@ -270,20 +267,21 @@ def _write_table(spark: SparkSession, table: DataFrame, out_dir: str | None, lab
 
 
 def register_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    outcomes, table = chg.register_categories(*_t(spark, tables_dir, "category_requests", "categories"))
-    _write_table(spark, table, out_dir, "categories-registered")
+    outcomes, table, rejected = chg.register_categories(*_t(spark, tables_dir, "category_requests", "categories"))
+    rejected.write.parquet(_write_table(spark, table, out_dir, "categories-registered") + "-rejected")
     return outcomes
 
 
 def register_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    outcomes, table = chg.register_courses(*_t(spark, tables_dir, "course_requests", "courses", "categories"))
-    _write_table(spark, table, out_dir, "courses-registered")
+    outcomes, table, rejected = chg.register_courses(
+        *_t(spark, tables_dir, "course_requests", "courses", "categories"))
+    rejected.write.parquet(_write_table(spark, table, out_dir, "courses-registered") + "-rejected")
     return outcomes
 
 
 def register_participants(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-    as_of: str | None = None, method: str = JOB_HASH_METHOD,
+    as_of: str | None = None, method: str = DEFAULT_METHOD,
 ) -> DataFrame:
     outcomes, table, rejected = chg.register_participants(
         *_t(spark, tables_dir, "participant_requests", "participants"), as_of=as_of, method=method)
@@ -314,7 +312,7 @@ def update_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def update_participants(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, method: str = JOB_HASH_METHOD
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, method: str = DEFAULT_METHOD
 ) -> DataFrame:
     outcomes, table = chg.update_participants(
         *_t(spark, tables_dir, "participant_requests", "participants"), method=method)
@@ -356,7 +354,7 @@ def delete_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def admit_unique_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, participants = _t(spark, tables_dir, "participant_requests", "participants")
-    _, _, candidate_keys = chg.participant_candidates(requests, participants)
+    _, _, candidate_keys = chg.participant_candidates(requests, participants, form_rules=False)
     return adm.admit_unique_requests(candidate_keys)
 
 
@@ -375,19 +373,19 @@ def export_participants(
     """Writes the participant export (CSV with display headers) and returns it read back."""
     target = _out(spark, out_dir, "export-participants")
     exp.export_participants(_t(spark, tables_dir, "participants"), target, include_password_hash)
-    return exp.read_participant_export(spark, target, include_password_hash)[0]
+    return exp.all_readable(*exp.read_participant_export(spark, target, include_password_hash))
 
 
 def export_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     target = _out(spark, out_dir, "export-enrollments")
     exp.export_enrollments(_t(spark, tables_dir, "enrollments"), target)
-    return exp.read_enrollment_export(spark, target)[0]
+    return exp.all_readable(*exp.read_enrollment_export(spark, target))
 
 
 def export_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     target = _out(spark, out_dir, "export-courses")
     exp.export_courses(_t(spark, tables_dir, "courses"), target)
-    return exp.read_course_export(spark, target)[0]
+    return exp.all_readable(*exp.read_course_export(spark, target))
 
 
 def report_participants(
@@ -415,7 +413,7 @@ def report_courses(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def write_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes a verified copy of the four tables to a new folder; returns per-table counts."""
     names = ("categories", "courses", "participants", "enrollments")
-    sources = {n: table_path(tables_dir, n) for n in names}
+    sources = {n: table_path(spark, tables_dir, n) for n in names}
     return snap.write_snapshot(_tables(spark, tables_dir), _out(spark, out_dir, "snapshot"), sources)
 
 
@@ -427,7 +425,7 @@ def request_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_request_log(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, segments: int = 4,
-    method: str = JOB_HASH_METHOD, as_of: str | None = None,
+    method: str = DEFAULT_METHOD, as_of: str | None = None,
 ) -> DataFrame:
     """Applies the four logs segment by segment; rerun with the same ``out_dir`` to resume."""
     logs = _logs(spark, tables_dir, rlog.LOGS)
@@ -441,3 +439,23 @@ def monthly_enrollment_growth(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dormant_participants(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
     return ana.dormant_participants(*_t(spark, tables_dir, "participants", "enrollments"), months=months)
+
+
+def course_capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.course_capacity_report(*_t(spark, tables_dir, "courses", "course_capacities", "enrollments"))
+
+
+def enrollment_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ana.enrollment_retention(_t(spark, tables_dir, "enrollments"))
+
+
+def chart_series_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dash.chart_series_json(chart_series(spark, tables_dir))
+
+
+def rejection_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each message with its form values and codes; returns log, seq and message."""
+    logs = _logs(spark, tables_dir, tuple(messages.MESSAGES))
+    tables = dict(zip(("categories", "courses", "participants"), _t(spark, tables_dir, "categories", "courses", "participants")))
+    target = _write_table(spark, messages.rejection_messages(logs, tables), out_dir, "rejection-messages")
+    return spark.read.parquet(target).select("log", "seq", "message")

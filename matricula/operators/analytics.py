@@ -10,19 +10,10 @@ so a hot category does not land in one task.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.text import fold, month_key, strip_text
-from matricula.plans.lineage import reliable_checkpoint
-
-# Ship this module's code inside the pandas functions, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _category_rows(enrollments: DataFrame, courses: DataFrame, categories: DataFrame) -> DataFrame:
@@ -121,51 +112,40 @@ def category_course_stats(courses: DataFrame, categories: DataFrame) -> DataFram
         F.when(F.col("timed") > 0, F.col("total_hours") / F.col("timed")).alias("avg_hours"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary with at most ``capacity`` counters.
+def frequent_courses(enrollments: DataFrame, share: float = 0.01) -> DataFrame:
+    """Courses holding at least ``share`` of the rows with a course, and their row counts.
 
-    Each partition streams its batches, keeps at most ``capacity`` counters and,
-    when over, subtracts the (capacity+1)-th largest count from all of them.
-    It also emits its row total under a null key.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            ids = batch["course_id"].dropna().astype("int64")
-            total += len(ids)
-            counters = counters.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({
-            "course_id": pd.array(list(counters.index) + [None], dtype="Int64"),
-            "n": pd.array(list(counters.values) + [total], dtype="Int64"),
-        })
-    return summarise
-
-
-def frequent_courses_approx(enrollments: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Courses holding at least ``share`` of the non-null course rows, in one pass.
-
-    Mergeable Misra-Gries summaries: each partition keeps ``1/error`` counters;
-    summing the per-partition counters and subtracting the next largest sum
-    under-counts every course by at most ``error * N``.  A course is reported
-    when its estimate reaches ``(share - error) * N``, so every course at or
-    above ``share`` is reported and none below ``share - error``.
+    The counts are exact: they are added up before the shuffle, which leaves one row per
+    course and task.
     """
-    capacity = int(round(1 / error))
-    summaries = enrollments.select("course_id").mapInPandas(
-        _misra_gries(capacity), "course_id long, n long")
-    summed = reliable_checkpoint(summaries.groupBy("course_id").agg(F.sum("n").alias("n")))
-    counters = summed.where(F.col("course_id").isNotNull())
-    # Two scalars reach the driver: the row total and the (capacity+1)-th
-    # largest merged counter, taken from a bounded top-k.
-    total = summed.where(F.col("course_id").isNull()).agg(F.sum("n")).first()[0] or 0
-    top = counters.orderBy(F.desc("n")).limit(capacity + 1).agg(F.count(F.lit(1)), F.min("n")).first()
-    cut = top[1] if top[0] > capacity else 0
-    return counters.select("course_id", (F.col("n") - F.lit(cut)).alias("estimate")).where(
-        F.col("estimate") >= F.lit((share - error) * total))
+    counts = enrollments.where(F.col("course_id").isNotNull()).groupBy("course_id").agg(F.count(F.lit(1)).alias("estimate"))
+    total = enrollments.where(F.col("course_id").isNotNull()).count()
+    return counts.where(F.col("estimate") >= total * share)
+
+
+def course_capacity_report(courses: DataFrame, capacities: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Enrollments of every stored course beside its declared capacity and the rate of the two."""
+    counts = enrollments.where(F.col("participant_id").isNotNull()).groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("enrollments"))
+    return (
+        courses.select("course_id", "name").join(capacities.select("course_id", "capacity"), "course_id", "left")
+        .join(counts, "course_id", "left")
+        .select("course_id", "name", "capacity", F.coalesce("enrollments", F.lit(0)).alias("enrollments"))
+        .withColumn("fill_rate", F.when(F.col("capacity") > 0, F.col("enrollments") / F.col("capacity")))
+    )
+
+
+def enrollment_retention(enrollments: DataFrame) -> DataFrame:
+    """Per month of first enrollment, how many participants enroll again months later."""
+    months = enrollments.where("participant_id is not null and enrolled_on is not null").select(
+        "participant_id", (F.year("enrolled_on") * 12 + F.month("enrolled_on") - 1).alias("month")).distinct()
+    first = months.groupBy("participant_id").agg(F.min("month").alias("first"))
+    counts = months.join(first, "participant_id").groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("participants"))
+    sizes = counts.where("months_after = 0").select("first", F.col("participants").alias("size"))
+    return counts.join(sizes, "first").select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        F.col("months_after").cast("int").alias("months_after"), "participants", (F.col("participants") / F.col("size")).alias("share"))
 
 
 DISTINCT_PARTICIPANTS_BY_CATEGORY_SQL = """

@@ -24,6 +24,7 @@ from matricula import schemas
 from matricula.functions.credentials import DEFAULT_METHOD, hash_column, spread_for_hashing
 from matricula.functions.text import (
     error_list,
+    error_summary,
     fold,
     length_over,
     parse_date,
@@ -106,11 +107,20 @@ def decide_categories(category_requests: DataFrame, categories: DataFrame) -> Da
     return reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors")))
 
 
-def register_categories(category_requests: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rejected(decided: DataFrame, fields: list[str]) -> DataFrame:
+    """The rejected requests with their form values, codes and the codes as one line."""
+    return decided.where(F.col("status") == REJECTED).select(
+        "seq", *fields, "errors", error_summary("errors").alias("summary"))
+
+
+def register_categories(
+    category_requests: DataFrame, categories: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns (outcomes, new categories table, rejected requests)."""
     decided = _number_accepted(decide_categories(category_requests, categories), categories, "category_id")
     added = decided.where(F.col("status") == ACCEPTED).select(
         F.col("_new_id").alias("category_id"), "name", "description")
-    return _outcomes(decided, "category_id"), categories.unionByName(added)
+    return _outcomes(decided, "category_id"), categories.unionByName(added), _rejected(decided, ["name", "description"])
 
 
 def decide_courses(course_requests: DataFrame, courses: DataFrame, categories: DataFrame) -> DataFrame:
@@ -145,12 +155,14 @@ def decide_courses(course_requests: DataFrame, courses: DataFrame, categories: D
 
 def register_courses(
     course_requests: DataFrame, courses: DataFrame, categories: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns (outcomes, new courses table, rejected requests)."""
     decided = _number_accepted(decide_courses(course_requests, courses, categories), courses, "course_id")
     added = decided.where(F.col("status") == ACCEPTED).select(
         F.col("_new_id").alias("course_id"), "name", "description",
         F.col("_duration").alias("duration_hours"), F.col("_cat").alias("category_id"))
-    return _outcomes(decided, "course_id"), courses.unionByName(added)
+    return _outcomes(decided, "course_id"), courses.unionByName(added), _rejected(
+        decided, ["name", "description", "duration_hours", "category_id"])
 
 
 PERSON_FIELDS = ["name", "email", "phone", "address", "age", "gender", "occupation", "username", "password"]
@@ -185,12 +197,13 @@ def _stored_person_keys(participants: DataFrame, asked: DataFrame) -> DataFrame:
     return parts.join(wanted, ["field", "key"], "left_semi").distinct()
 
 
-def participant_candidates(participant_requests: DataFrame, participants: DataFrame):
+def participant_candidates(participant_requests: DataFrame, participants: DataFrame, form_rules: bool = True):
     """Stripped registration requests with the outcome of their row-level checks.
 
     Returns (requests with ``_required``, ``_stored_fields`` and ``_row_errors``
     columns, their (seq, field, key) entries, and the candidates' entries): a
-    candidate passes the blank, stored-value, length and age rules.
+    candidate passes the blank and stored-value rules and, with ``form_rules``,
+    those of length and age.
     """
     reqs = requests_of(participant_requests, "register").select(
         "seq", "received_at", *[stripped_or_blank(c).alias(c) for c in PERSON_FIELDS]
@@ -203,8 +216,9 @@ def participant_candidates(participant_requests: DataFrame, participants: DataFr
     required = error_list(*[(F.col(f) == "", f"{f}_required") for f in ("name", "email", "phone")])
     row_errors = error_list(*_person_rules())
     reqs = reqs.withColumn("_required", required).withColumn("_row_errors", row_errors)
-    candidates = reqs.where(
-        (F.size("_required") == 0) & (F.size("_stored_fields") == 0) & (F.size("_row_errors") == 0))
+    candidates = reqs.where((F.size("_required") == 0) & (F.size("_stored_fields") == 0))
+    if form_rules:
+        candidates = candidates.where(F.size("_row_errors") == 0)
     return reqs, entries, entries.join(candidates.select("seq"), "seq", "left_semi")
 
 
@@ -256,8 +270,7 @@ def register_participants(
                                participants, "participant_id")
     with_passwords = decided.join(_request_passwords(participant_requests, "register"), "seq", "left")
     added = participant_rows(with_passwords, _as_of(as_of), method)
-    rejected = decided.where(F.col("status") == REJECTED).select(
-        "seq", *[c for c in PERSON_FIELDS if c != "password"], "errors")
+    rejected = _rejected(decided, [c for c in PERSON_FIELDS if c != "password"])
     return _outcomes(decided, "participant_id"), participants.unionByName(added), rejected
 
 
@@ -347,7 +360,8 @@ def update_categories(category_requests: DataFrame, categories: DataFrame) -> tu
 
 def update_courses(
     course_requests: DataFrame, courses: DataFrame, categories: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns (outcomes, new courses table, rejected requests)."""
     reqs = requests_of(course_requests, "update").select(
         "seq", "course_id", F.coalesce("name", F.lit("")).alias("name"),
         F.coalesce("description", F.lit("")).alias("description"),

@@ -115,9 +115,11 @@ def chart_series(enrollments: DataFrame, courses: DataFrame, categories: DataFra
 
 
 def chart_series_json(series: DataFrame) -> DataFrame:
-    """The chart series with labels and values serialised as JSON arrays."""
-    return series.select("series", F.to_json("labels").alias("labels_json"),
-                         F.to_json("values").alias("values_json"))
+    """The chart series with labels and values as JSON arrays that an HTML script can hold."""
+    labels = F.to_json("labels")
+    for sign in "<>&'":
+        labels = F.replace(labels, F.lit(sign), F.lit(f"\\u{ord(sign):04x}"))
+    return series.select("series", labels.alias("labels"), F.to_json("values").alias("values"))
 
 
 def dashboard(

@@ -38,7 +38,7 @@ def sort_categories(categories: DataFrame, order: str = "nombre_asc") -> DataFra
         sort = [key.desc(), F.asc("category_id")]
     else:
         sort = [F.asc("category_id")]
-    return with_positions(categories, sort).select("position", "category_id", "name", "description")
+    return with_positions(categories, sort, bounded=True).select("position", "category_id", "name", "description")
 
 
 def course_catalog(courses: DataFrame, categories: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def course_options(courses: DataFrame, current_id: int | None = None) -> DataFra
 
 def category_options(categories: DataFrame, current_id: int | None = None) -> DataFrame:
     """Categories sorted by name (case and accents ignored, ties by id) with a flag."""
-    ordered = with_positions(categories, [fold("name").asc(), F.asc("category_id")])
+    ordered = with_positions(categories, [fold("name").asc(), F.asc("category_id")], bounded=True)
     return ordered.select("position", "category_id", "name", _selected("category_id", current_id).alias("selected"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from matricula.functions.text import date_malformed, int_malformed, parse_date, parse_int
 from matricula.plans.lineage import reliable_checkpoint
-from matricula.plans.ordering import is_small
 
 LOGS = ("category_requests", "course_requests", "participant_requests", "enrollment_requests", "login_attempts")
 
@@ -39,13 +38,8 @@ def late_requests(requests: DataFrame, time_col: str, group: str, num_partitions
     its maximum per group (a table bounded by partitions times groups), and
     inside a partition a window adds the local running maximum.  No task ever
     holds a whole log.  The ranged rows are checkpointed so both branches see
-    the same partitions.  Logs whose estimated size is small use one window
-    per log instead.
+    the same partitions.
     """
-    if num_partitions is None and is_small(requests):
-        earlier = Window.partitionBy(group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        return requests.withColumn(
-            "late", F.coalesce(F.col(time_col) < F.max(time_col).over(earlier), F.lit(False)))
     spark = requests.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = reliable_checkpoint(
@@ -66,6 +60,8 @@ def late_requests(requests: DataFrame, time_col: str, group: str, num_partitions
 def dedupe_request_log(logs: dict[str, DataFrame], out_dir: str | None = None) -> DataFrame:
     """Per log: rows read, distinct requests, replayed copies and late requests.
 
+    A log without rows has a row of zeros.
+
     The five logs are audited in one plan keyed by log name.  With ``out_dir``
     a deduplicated copy of each log, ordered by seq, is written to
     ``out_dir/<log>``.
@@ -83,8 +79,9 @@ def dedupe_request_log(logs: dict[str, DataFrame], out_dir: str | None = None) -
     unique = arrivals.dropDuplicates(["log", "seq"])
     stats = late_requests(unique, "received_at", "log").groupBy("log").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("late").cast("long").alias("late"))
-    return rows.join(stats, "log").select(
-        "log", "rows", "requests", (F.col("rows") - F.col("requests")).alias("replayed"), "late")
+    names = arrivals.sparkSession.createDataFrame([(name,) for name in logs], "log string")
+    full = names.join(rows, "log", "left").join(stats, "log", "left").fillna(0, ["rows", "requests", "late"])
+    return full.select("log", "rows", "requests", (F.col("rows") - F.col("requests")).alias("replayed"), "late")
 
 
 # Typed fields of each log that hold raw text: (field, kind of value).

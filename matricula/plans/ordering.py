@@ -7,10 +7,8 @@ bounded by the partition count, not by the data) gives each partition its
 offset.  The ranged data is checkpointed first so that every branch sees the
 same partitioning even if a task is re-run.
 
-Inputs whose estimated size (the optimizer's statistics, the same figure Spark
-checks before broadcasting) is below ``SMALL_INPUT_BYTES`` are numbered with a
-plain window in one task instead: a handful of categories does not need a
-sampling pass and a checkpoint.
+Callers mark inputs that are small by nature, such as the categories, as
+``bounded``; those are numbered with a plain window in one task.
 """
 
 from __future__ import annotations
@@ -21,17 +19,6 @@ from pyspark.sql import functions as F
 from matricula.plans.lineage import reliable_checkpoint
 
 _MID, _PART, _N, _OFF = "_ord_mid", "_ord_part", "_ord_n", "_ord_off"
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
-    return estimated_bytes(df) <= limit
 
 
 def with_positions(
@@ -40,6 +27,7 @@ def with_positions(
     name: str = "position",
     start: int = 1,
     num_partitions: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add ``name``: ``start`` for the first row in ``order``, then +1 per row.
 
@@ -47,7 +35,7 @@ def with_positions(
     reproducible.  ``start`` may be a Python int or a literal column.
     """
     first = start if isinstance(start, Column) else F.lit(start)
-    if num_partitions is None and is_small(df):
+    if bounded:
         return df.withColumn(name, (first - 1 + F.row_number().over(Window.orderBy(*order))).cast("long"))
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

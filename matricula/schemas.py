@@ -46,6 +46,7 @@ ENROLLMENT_REQUESTS = _struct(
     ("seq", L), ("received_at", TS), ("kind", S), ("enrollment_id", L),
     ("participant_id", S), ("course_id", S), ("enrolled_on", S),
 )
+COURSE_CAPACITIES = _struct(("course_id", L), ("capacity", I))
 LOGIN_ATTEMPTS = _struct(("seq", L), ("attempted_at", TS), ("username", S), ("password", S))
 
 TABLES = {
@@ -58,6 +59,7 @@ TABLES = {
     "participant_requests": PARTICIPANT_REQUESTS,
     "enrollment_requests": ENROLLMENT_REQUESTS,
     "login_attempts": LOGIN_ATTEMPTS,
+    "course_capacities": COURSE_CAPACITIES,
 }
 
 # Primary key of each stored table.

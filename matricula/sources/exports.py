@@ -126,6 +126,13 @@ def read_labelled(
     return good, bad
 
 
+def all_readable(rows: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """``rows``, if every line of the export could be read; else an error that shows one."""
+    if damaged := unreadable.head(1):
+        raise ValueError(f"the export holds lines that don't fit its columns, such as {damaged[0][0]!r}")
+    return rows
+
+
 def read_participant_export(spark: SparkSession, path: str, include_password_hash: bool = True):
     cols = _participant_columns(include_password_hash)
     return read_labelled(spark, path, schemas.PARTICIPANTS, PARTICIPANT_HEADERS, cols)
@@ -140,8 +147,7 @@ def read_course_export(spark: SparkSession, path: str):
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType, headers: dict[str, str], columns):
-    good, _ = read_labelled(spark, path, schema, headers, columns, as_text_only=True)
-    return good
+    return all_readable(*read_labelled(spark, path, schema, headers, columns, as_text_only=True))
 
 
 def restore_participants(

@@ -6,24 +6,30 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula import schemas
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``tables_dir`` (a folder of Parquet datasets)."""
-    plain = os.path.join(tables_dir, name)
-    return plain + ".parquet" if os.path.exists(plain + ".parquet") else plain
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system (HDFS, object store or local)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``tables_dir``: ``<name>.parquet`` or else ``<name>``."""
+    plain = f"{tables_dir.rstrip('/')}/{name}"
+    return plain + ".parquet" if path_exists(spark, plain + ".parquet") else plain
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table or log, cast to its declared schema, columns in declared order."""
     schema = schemas.TABLES[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(spark, tables_dir, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

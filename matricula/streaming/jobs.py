@@ -76,7 +76,7 @@ def stream_enrollment_requests(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, outcome_dir, batch_id):
             return
-        current = base.unionByName(read_batches(spark, added_dir, schemas.ENROLLMENTS))
+        current = base.unionByName(read_batches(spark, added_dir, schemas.ENROLLMENTS, before=batch_id))
         decided = chg.decide_enrollments(batch, current, participants, courses)
         accepted = decided.where(F.col("status") == chg.ACCEPTED)
         numbered = assign_ids(accepted.select("seq"), max_id(current, "enrollment_id"), "enrollment_id")
@@ -104,7 +104,7 @@ def stream_participant_registrations(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, outcome_dir, batch_id):
             return
-        current = base.unionByName(read_batches(spark, added_dir, schemas.PARTICIPANTS))
+        current = base.unionByName(read_batches(spark, added_dir, schemas.PARTICIPANTS, before=batch_id))
         decided = chg.decide_registrations(batch, current)
         accepted = decided.where(F.col("status") == chg.ACCEPTED)
         numbered = assign_ids(accepted.select("seq"), max_id(current, "participant_id"), "_new_id")

@@ -10,14 +10,10 @@ Readers take the union of all batch folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster file system (HDFS, object store or local)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from matricula.sources.tables import path_exists
 
 
 def batch_path(base: str, batch_id: int) -> str:
@@ -32,8 +28,15 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(base, batch_id))
 
 
-def read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
-    """Union of all committed batch folders (empty with ``schema`` when none)."""
+def read_batches(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+    """Union of the batch folders (empty with ``schema`` when none).
+
+    ``before`` leaves out that batch and later ones: a batch that runs again after a stop must
+    not meet what its first attempt wrote.
+    """
     if not path_exists(spark, base):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(base).select(*[f.name for f in schema.fields])
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(base)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    return rows.select(*[f.name for f in schema.fields])

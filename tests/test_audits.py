@@ -52,7 +52,7 @@ def test_frequent_courses_bounds(spark, tables_dir):
     exact = Counter(r[0] for r in enrollments.where("course_id IS NOT NULL").select("course_id").collect())
     total = sum(exact.values())
     got = {r["course_id"]: r["estimate"] for r in
-           ana.frequent_courses_approx(enrollments.repartition(7), error=0.0005).collect()}
+           ana.frequent_courses(enrollments.repartition(7)).collect()}
     for course, count in exact.items():
         if count >= 0.01 * total:
             assert course in got

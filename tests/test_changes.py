@@ -18,13 +18,13 @@ def _by_seq(df, id_col):
 
 
 def test_register_categories(spark, tables_dir):
-    outcomes, table = chg.register_categories(*_read(spark, tables_dir, "category_requests", "categories"))
+    outcomes, table, _ = chg.register_categories(*_read(spark, tables_dir, "category_requests", "categories"))
     assert _by_seq(outcomes, "category_id") == model.register_categories(tables_dir)
     assert table.select("category_id").distinct().count() == table.count()
 
 
 def test_register_courses(spark, tables_dir):
-    outcomes, _ = chg.register_courses(*_read(spark, tables_dir, "course_requests", "courses", "categories"))
+    outcomes, _, _ = chg.register_courses(*_read(spark, tables_dir, "course_requests", "courses", "categories"))
     assert _by_seq(outcomes, "course_id") == model.register_courses(tables_dir)
 
 

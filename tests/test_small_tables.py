@@ -188,5 +188,5 @@ def test_exact_username_repair_and_json_series(small):
     import json
 
     rows = {r["series"]: r for r in dash.chart_series_json(dash.chart_series(enrollments, courses, categories)).collect()}
-    assert json.loads(rows["by_month"]["labels_json"])[0] is None
-    assert json.loads(rows["top_courses"]["values_json"]) == [3, 1, 1, 1, 0]
+    assert json.loads(rows["by_month"]["labels"])[0] is None
+    assert json.loads(rows["top_courses"]["values"]) == [3, 1, 1, 1, 0]
