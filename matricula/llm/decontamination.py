@@ -50,7 +50,7 @@ _NUMBERS, _UNITS = _lexicon(NUMBER_WORDS), _lexicon(UNIT_WORDS)
 
 
 def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their keys with placeholders, the same without names, and which are placeholders.
+    """Words, their keys with numbers and units replaced, which are those, and which are names.
 
     A name is a capitalised word that doesn't begin a sentence.
     """
@@ -65,7 +65,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
     words = split_words(np.where(accented, plain + 32, plain).astype(np.uint8), offsets, fold_case=True)
     keys, starts = words.hashes, words.starts
     if not len(keys):
-        return words, keys, keys, np.zeros(0, bool)
+        return words, keys, np.zeros(0, bool), np.zeros(0, bool)
     number = _DIGIT[data[starts]] | _in(keys, _NUMBERS)
     unit = np.append(False, number[:-1]) & _in(keys, _UNITS)
     stops = np.append(0, np.cumsum(_STOP[data]))
@@ -74,7 +74,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
     capitals = np.add.reduceat(capital.astype(np.int32), starts)
     name = capital[starts] & (capitals == 1) & (words.ends - starts > 1) & ~opening & ~number & ~unit
     typed = np.where(number, NUMBER, np.where(unit, UNIT, keys))
-    return words, np.where(name, NAME, typed), typed, number | unit | name
+    return words, typed, number | unit, name
 
 
 def _windows(batches: Iterator[pa.RecordBatch], key: str, lengths: list[int], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -84,22 +84,27 @@ def _windows(batches: Iterator[pa.RecordBatch], key: str, lengths: list[int], wa
     """
     for batch in batches:
         for first, _, data, offsets in slices(batch.column("text")):
-            words, named, typed, slot = templates(data, offsets)
+            words, typed, counted, name = templates(data, offsets)
             sizes = np.diff(words.bounds)
-            filled = np.append(0, np.cumsum(slot))
+            names = np.append(0, np.cumsum(name))
+            # Texts without capitals show no names, so windows with names are read both ways.
+            views = ((np.where(name, NAME, typed), counted | name), (typed, counted))
             seen = []
             for length in lengths or range(1, WINDOW + 1):
-                for view in (named, typed):
+                for way, (view, slot) in enumerate(views):
+                    filled = np.append(0, np.cumsum(slot))
                     found, at = runs(view, words.bounds, length)
                     text = np.searchsorted(words.bounds, at, "right") - 1
                     keep = np.ones(len(at), bool) if wanted is None else may_have(wanted, found)
                     if not lengths and length < WINDOW:
                         keep &= sizes[text] == length
+                    if way:
+                        keep &= names[at + length] > names[at]
                     # Placeholders alone say nothing.
                     keep &= (filled[at + length] - filled[at]) * 2 <= length
-                    seen.append(np.stack([found[keep].view(np.int64), at[keep], text[keep], np.full(keep.sum(), length)]))
-            found, at, text, length = np.unique(np.concatenate(seen, axis=1), axis=1)
-            slots = [mix(words.hashes[a:a + n][slot[a:a + n]]).view(np.int64) for a, n in zip(at, length, strict=True)]
+                    seen.append(np.stack([found[keep].view(np.int64), at[keep], text[keep], np.full(keep.sum(), length), np.full(keep.sum(), way)]))
+            found, at, text, length, way = np.concatenate(seen, axis=1)
+            slots = [mix(words.hashes[a:a + n][views[w][1][a:a + n]]).view(np.int64) for a, n, w in zip(at, length, way, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).take(pa.array(first + text)), pa.array(found), pa.array(at - words.bounds[text]),
                  pa.array(length), pa.array(slots, pa.list_(pa.int64()))], [key, "window", "place", "length", "slots"])

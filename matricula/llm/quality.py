@@ -112,7 +112,8 @@ def fit_quality(texts: pa.Array, labels: list[int], seed: int = 7, rounds: int =
     rows = [_pooled(data, offsets, vocabulary, vectors) for _, _, data, offsets in slices(texts)]
     x = np.concatenate(rows) if rows else np.zeros((0, DIMENSIONS + 2), np.float32)
     y = np.array(labels, np.float32)
-    scale = np.maximum(x.std(axis=0), 1e-3) if len(x) else np.ones(DIMENSIONS + 2, np.float32)
+    spread = x.std(axis=0) if len(x) else np.ones(DIMENSIONS + 2, np.float32)
+    scale = np.where(spread > 1e-3, spread, 1).astype(np.float32)
     x = np.hstack([x / scale, np.ones((len(x), 1), np.float32)])
     rng = np.random.default_rng(seed)
     aside = rng.random(len(x)) < 0.2
