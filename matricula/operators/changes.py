@@ -237,15 +237,19 @@ def decide_registrations(participant_requests: DataFrame, participants: DataFram
     return reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors")))
 
 
-def participant_rows(decided: DataFrame, registered_on: Column, method: str) -> DataFrame:
-    """Table rows of the accepted registrations (``_new_id`` already assigned)."""
-    accepted = spread_for_hashing(decided.where(F.col("status") == ACCEPTED), "seq")
-    password = F.when(F.col("password") != "", F.col("password"))
-    return accepted.select(
-        F.col("_new_id").alias("participant_id"), "name", "email", "phone", "address",
+def hashed_passwords(requests: DataFrame, method: str) -> DataFrame:
+    """Replace ``password`` with ``password_hash``; a blank password has none."""
+    password = stripped_or_blank("password")
+    return spread_for_hashing(requests, "seq").withColumn(
+        "password_hash", hash_column(F.when(password != "", password), method)).drop("password")
+
+
+def participant_rows(decided: DataFrame, registered_on: Column) -> DataFrame:
+    """``seq`` and table row of the accepted registrations (``_new_id`` and ``password_hash`` already assigned)."""
+    return decided.where(F.col("status") == ACCEPTED).select(
+        "seq", F.col("_new_id").alias("participant_id"), "name", "email", "phone", "address",
         F.col("_age").alias("age"), "gender", "occupation", registered_on.alias("registered_on"),
-        F.when(F.col("username") != "", F.col("username")).alias("username"),
-        hash_column(password, method).alias("password_hash"),
+        F.when(F.col("username") != "", F.col("username")).alias("username"), "password_hash",
     )
 
 
@@ -268,8 +272,9 @@ def register_participants(
     """
     decided = _number_accepted(decide_registrations(participant_requests, participants).drop("password"),
                                participants, "participant_id")
-    with_passwords = decided.join(_request_passwords(participant_requests, "register"), "seq", "left")
-    added = participant_rows(with_passwords, _as_of(as_of), method)
+    accepted = decided.where(F.col("status") == ACCEPTED)
+    with_passwords = accepted.join(_request_passwords(participant_requests, "register"), "seq", "left")
+    added = participant_rows(hashed_passwords(with_passwords, method), _as_of(as_of)).drop("seq")
     rejected = _rejected(decided, [c for c in PERSON_FIELDS if c != "password"])
     return _outcomes(decided, "participant_id"), participants.unionByName(added), rejected
 

@@ -93,24 +93,26 @@ def test_passwords_are_hashed_strongly_by_default():
         assert inspect.signature(job).parameters["method"].default.startswith("scrypt:32768")
 
 
-def test_stop_between_the_writes_of_a_batch_loses_nothing(spark, tmp_path, data_root, monkeypatch):
+@pytest.mark.parametrize("late", [False, True])
+def test_stop_around_the_last_write_of_a_batch_loses_nothing(spark, tmp_path, data_root, monkeypatch, late):
     tables = f"{data_root}/sf0.001"
     source = str(tmp_path / "source")
     read_table(spark, tables, "enrollment_requests").coalesce(1).write.parquet(source)
     stored = [read_table(spark, tables, n) for n in ("enrollments", "participants", "courses")]
     write = streams.write_batch
 
-    def stop_before_outcomes(df, base, batch_id):
-        if base.endswith("outcomes"):
+    def stop_at_decisions(df, base, batch_id):
+        if late or not base.endswith("decisions"):
+            write(df, base, batch_id)
+        if base.endswith("decisions"):
             raise RuntimeError("stopped")
-        write(df, base, batch_id)
 
     def run(name):
         streams.stream_enrollment_requests(spark, source, *stored, str(tmp_path / name), str(tmp_path / f"{name}-progress"))
-        return rows(streams.stream_outcomes(spark, str(tmp_path / name), streams.ENROLL_OUTCOME).drop("errors"))
+        return rows(streams.decided_requests(spark, str(tmp_path / name), streams.ENROLL_OUTCOME).drop("errors"))
 
     whole = run("whole")
-    monkeypatch.setattr(streams, "write_batch", stop_before_outcomes)
+    monkeypatch.setattr(streams, "write_batch", stop_at_decisions)
     with pytest.raises(Exception, match="stopped"):
         run("again")
     monkeypatch.setattr(streams, "write_batch", write)

@@ -42,14 +42,14 @@ def test_enrollment_stream_equals_batch(spark, tmp_path, small_dir):
     streams.stream_enrollment_requests(spark, src, e, p, c, str(tmp_path / "sink"), str(tmp_path / "ck"),
                                        files_per_batch=1)
     got = {r["seq"]: (r["status"], r["enrollment_id"], list(r["errors"])) for r in
-           streams.stream_outcomes(spark, str(tmp_path / "sink"), streams.ENROLL_OUTCOME).collect()}
+           streams.decided_requests(spark, str(tmp_path / "sink"), streams.ENROLL_OUTCOME).collect()}
     batch, _ = chg.enroll_participants(read_table(spark, small_dir, "enrollment_requests"), e, p, c)
     want = {r["seq"]: (r["status"], r["enrollment_id"], list(r["errors"])) for r in batch.collect()}
     assert got == want
     # A restart with nothing new changes nothing.
     streams.stream_enrollment_requests(spark, src, e, p, c, str(tmp_path / "sink"), str(tmp_path / "ck"),
                                        files_per_batch=1)
-    assert streams.stream_outcomes(spark, str(tmp_path / "sink"), streams.ENROLL_OUTCOME).count() == len(want)
+    assert streams.decided_requests(spark, str(tmp_path / "sink"), streams.ENROLL_OUTCOME).count() == len(want)
 
 
 def test_login_stream_equals_batch(spark, tmp_path, small_dir):
@@ -81,13 +81,15 @@ def test_registration_stream_equals_batch(spark, tmp_path, small_dir):
     streams.stream_participant_registrations(spark, src, people, str(tmp_path / "sink"), str(tmp_path / "ck"),
                                              method="pbkdf2:sha256:10", files_per_batch=1)
     got = {r["seq"]: (r["status"], r["participant_id"], list(r["errors"])) for r in
-           streams.stream_outcomes(spark, str(tmp_path / "sink"), streams.REGISTER_OUTCOME).collect()}
+           streams.decided_requests(spark, str(tmp_path / "sink"), streams.REGISTER_OUTCOME).collect()}
     batch, _, _ = chg.register_participants(read_table(spark, small_dir, "participant_requests"), people,
                                             method="pbkdf2:sha256:10")
     want = {r["seq"]: (r["status"], r["participant_id"], list(r["errors"])) for r in batch.collect()}
     assert got == want
-    added = spark.read.schema(schemas.PARTICIPANTS).parquet(str(tmp_path / "sink" / "participants_added"))
-    assert "password" not in added.columns
+    added = streams.added_rows(spark, str(tmp_path / "sink"), streams.REGISTER_DECISION, schemas.PARTICIPANTS)
+    assert {r["participant_id"] for r in added.collect()} == {v[1] for v in want.values() if v[0] == "accepted"}
+    assert added.where("password_hash like 'pbkdf2:sha256:10$%'").count() > 0
+    assert "password" not in spark.read.parquet(str(tmp_path / "sink" / "requests")).columns
 
 
 def test_enrollment_stream_resumes_after_stop(spark, tmp_path, small_dir):
@@ -103,8 +105,39 @@ def test_enrollment_stream_resumes_after_stop(spark, tmp_path, small_dir):
             spark.read.parquet(os.path.join(staged, name)).write.mode("append").parquet(src)
         streams.stream_enrollment_requests(spark, src, e, p, c, sink, ck, files_per_batch=1)
     got = {r["seq"]: (r["status"], r["enrollment_id"], list(r["errors"])) for r in
-           streams.stream_outcomes(spark, sink, streams.ENROLL_OUTCOME).collect()}
+           streams.decided_requests(spark, sink, streams.ENROLL_OUTCOME).collect()}
     batch, _ = chg.enroll_participants(read_table(spark, small_dir, "enrollment_requests"), e, p, c)
     assert got == {r["seq"]: (r["status"], r["enrollment_id"], list(r["errors"])) for r in batch.collect()}
-    added = spark.read.schema(schemas.ENROLLMENTS).parquet(os.path.join(sink, "enrollments_added"))
+    added = streams.added_rows(spark, sink, streams.ENROLL_DECISION, schemas.ENROLLMENTS)
     assert added.count() == added.select("enrollment_id").distinct().count()
+
+
+def arrive_backwards(spark, log, folder):
+    """Append a log to ``folder`` as three files, the one with the largest seqs first."""
+    low, high = log.approxQuantile("seq", [0.3, 0.6], 0.0)
+    for part in (log.where(F.col("seq") > high), log.where((F.col("seq") > low) & (F.col("seq") <= high)),
+                 log.where(F.col("seq") <= low)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_enroll_requests_reopen_later_decisions(spark, tmp_path, small_dir):
+    e, p, c, log = (read_table(spark, small_dir, n)
+                    for n in ("enrollments", "participants", "courses", "enrollment_requests"))
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    arrive_backwards(spark, log, source)
+    streams.stream_enrollment_requests(spark, source, e, p, c, sink, str(tmp_path / "progress"), files_per_batch=1)
+    want = chg.enroll_participants(log, e, p, c)[0].select("seq", "status", "enrollment_id", "errors").collect()
+    got = streams.decided_requests(spark, sink, streams.ENROLL_OUTCOME).drop("enrolled_on").collect()
+    assert sorted(got, key=lambda r: r["seq"]) == sorted(want, key=lambda r: r["seq"])
+
+
+def test_late_registrations_reopen_later_decisions(spark, tmp_path, small_dir):
+    people, log = (read_table(spark, small_dir, n) for n in ("participants", "participant_requests"))
+    source, sink, method = str(tmp_path / "source"), str(tmp_path / "sink"), "pbkdf2:sha256:10"
+    log = log.where("kind = 'register'").orderBy("seq").limit(40)
+    arrive_backwards(spark, log, source)
+    streams.stream_participant_registrations(spark, source, people, sink, str(tmp_path / "progress"), method=method,
+                                             files_per_batch=1)
+    want = chg.register_participants(log, people, method=method)[0].collect()
+    got = streams.decided_requests(spark, sink, streams.REGISTER_OUTCOME).collect()
+    assert sorted(got, key=lambda r: r["seq"]) == sorted(want, key=lambda r: r["seq"])
