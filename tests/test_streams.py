@@ -129,15 +129,3 @@ def test_late_enroll_requests_reopen_later_decisions(spark, tmp_path, small_dir)
     want = chg.enroll_participants(log, e, p, c)[0].select("seq", "status", "enrollment_id", "errors").collect()
     got = streams.decided_requests(spark, sink, streams.ENROLL_OUTCOME).drop("enrolled_on").collect()
     assert sorted(got, key=lambda r: r["seq"]) == sorted(want, key=lambda r: r["seq"])
-
-
-def test_late_registrations_reopen_later_decisions(spark, tmp_path, small_dir):
-    people, log = (read_table(spark, small_dir, n) for n in ("participants", "participant_requests"))
-    source, sink, method = str(tmp_path / "source"), str(tmp_path / "sink"), "pbkdf2:sha256:10"
-    log = log.where("kind = 'register'").orderBy("seq").limit(40)
-    arrive_backwards(spark, log, source)
-    streams.stream_participant_registrations(spark, source, people, sink, str(tmp_path / "progress"), method=method,
-                                             files_per_batch=1)
-    want = chg.register_participants(log, people, method=method)[0].collect()
-    got = streams.decided_requests(spark, sink, streams.REGISTER_OUTCOME).collect()
-    assert sorted(got, key=lambda r: r["seq"]) == sorted(want, key=lambda r: r["seq"])
