@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, units after numbers and names are replaced by typed
 placeholders, everything else is compared without case and punctuation.  Windows of a template
-are joined on their hashes.  A match must cover enough of the item, and its placeholders must
-be filled consistently: wherever the item repeats a value, the document must do so too.
+are joined on their hashes.  An occurrence must cover enough of the item, and its placeholders must
+be filled consistently: wherever the item repeats a value, the occurrence must do so too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.llm.keyfilter import key_bits, may_have
@@ -110,12 +110,35 @@ def _windows(batches: Iterator[pa.RecordBatch], key: str, lengths: list[int], wa
                  pa.array(length), pa.array(slots, pa.list_(pa.int64()))], [key, "window", "place", "length", "slots"])
 
 
+def _occurrences(pairs: DataFrame) -> DataFrame:
+    """Matched windows ``(doc_id, item_id, part, place, slots, values)``, dealt to the occurrences they may form.
+
+    Windows of one copy have the same offset between their places in document and item, or
+    neighbouring ones where words were put in or left out.  So each offset, each chain of
+    neighbouring offsets and the whole document, for copies in scattered pieces, is one ``part``.
+    Where a part matches a place of the item several times, the offset with most matches counts.
+    """
+    pair = Window.partitionBy("doc_id", "item_id")
+    along = pair.orderBy("offset")
+    parts = (
+        pairs.withColumn("offset", F.col("at") - F.col("place"))
+        .withColumn("gap", (F.col("offset") - F.lag("offset").over(along) > WINDOW).cast("long"))
+        .withColumn("chain", F.coalesce(F.sum("gap").over(along), F.lit(0)))
+        .withColumn("support", F.count(F.lit(1)).over(Window.partitionBy("doc_id", "item_id", "offset")))
+        .withColumn("part", F.explode(F.expr(
+            "array(struct(0 AS kind, offset AS number), struct(1 AS kind, chain AS number), struct(2 AS kind, 0L AS number))")))
+    )
+    rank = F.struct("support", -F.col("offset"))
+    best = F.max(rank).over(Window.partitionBy("doc_id", "item_id", "part", "place"))
+    return parts.withColumn("best", best).where(rank == F.col("best")).select("doc_id", "item_id", "part", "place", "slots", "values")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """Pairs of documents and the benchmark items they contain.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.  Returns
-    ``doc_id``, ``item_id``, ``covered`` (the share of the item's windows found, at least
-    ``share``) and ``n_windows`` (how many the item has), one row per pair.  Items shorter than
+    ``doc_id``, ``item_id``, ``covered`` (the share of the item's windows in the fullest occurrence,
+    at least ``share``) and ``n_windows`` (how many the item has), one row per pair.  Items shorter than
     a window match as a whole.  Rows with null ids, and null, empty or blank texts, match
     nothing; an item that occurs in several rows counts once.
     """
@@ -128,15 +151,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
     bits = docs.sparkSession.sparkContext.broadcast(key_bits(known, "window"))
     found = rows.mapInArrow(
         lambda it: _windows(it, "doc_id", lengths, bits.value) if lengths else iter(()), f"doc_id long, {schema}")
-    pairs = found.select("doc_id", "window", F.col("slots").alias("values")).join(
+    pairs = found.select("doc_id", "window", F.col("place").alias("at"), F.col("slots").alias("values")).join(
         known.select("item_id", "window", "place", "slots"), "window")
     counts = known.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
-    covered = pairs.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("place").alias("found"),
+    covered = _occurrences(pairs).groupBy("doc_id", "item_id", "part").agg(
+        F.size(F.collect_set("place")).alias("found"),
         F.flatten(F.collect_set(F.when(F.size("slots") > 0, F.arrays_zip("slots", "values")))).alias("filled"))
-    # Each value of the item must stand for one value of the document.
+    # Each value of the item must stand for one value of the occurrence.
     one_to_one = F.size(F.array_distinct("filled")) <= F.size(F.array_distinct("filled.slots")) * 1.25
     return (
-        covered.join(counts, "item_id").where((F.col("found") >= F.col("n_windows") * share) & one_to_one)
+        covered.where(one_to_one).groupBy("doc_id", "item_id").agg(F.max("found").alias("found"))
+        .join(counts, "item_id").where(F.col("found") >= F.col("n_windows") * share)
         .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("covered"), "n_windows")
     )

@@ -92,6 +92,20 @@ def test_benchmark_items_with_changed_slots(spark):
     assert decontamination.benchmark_matches(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_that_occur_several_times(spark):
+    item = "A farmer sold 12 baskets of ripe plums at the old market and kept the rest for winter."
+    rows = "Anna has 5 red apples. Then Olga has 6 red apples. Then Marco has 7 red apples. Then Peter has 8 red apples."
+    long = " ".join(f"part{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    again = [item.replace("12", n) for n in ("30", "41", "52")]
+    filler = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
+    texts = [
+        f"{item} {filler} {again[0]}", " ".join([item, *again]), f"{item} {filler} the farmer sold 77 baskets of ripe plums at the old barn",
+        f"Intro. {rows}", f"{long[:len(long) // 2]} {filler} {long[len(long) // 2:]}", filler]
+    bench = spark.createDataFrame([(1, item), (2, rows), (3, long)], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 3)]
+
+
 def test_main_text(spark):
     html = """<html><head><title>No</title><script>var a="<p>no</p>";</script></head><body><header>Site name</header>
       <nav><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></nav><div class="cookie-notice">We use cookies, lots of them.</div>
