@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units after numbers and names are replaced by typed
 placeholders, everything else is compared without case and punctuation.  Windows of a template
-are joined on their hashes.  An occurrence must cover enough of the item, and its placeholders must
+are joined on their hashes; those made mostly of numbers and units keep their words, so they
+match unchanged copies only.  An occurrence must cover enough of the item, and its placeholders must
 be filled consistently: wherever the item repeats a value, the occurrence must do so too.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.llm.keyfilter import key_bits, may_have
-from matricula.llm.words import Words, mix, runs, slices, split_words
+from matricula.llm.words import Words, mix, runs, slices, split_words, stretches
 from matricula.plans.lineage import reliable_checkpoint
 
 WINDOW = 8
@@ -78,9 +79,10 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
 
 
 def _windows(batches: Iterator[pa.RecordBatch], key: str, lengths: list[int], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Template windows ``(key, window, place, slots)``; the slots hold the replaced words.
+    """Template windows ``(key, window, place, length, exact, slots)``; the slots hold the replaced words.
 
-    Without ``lengths``, a text shorter than a window is one window.
+    Without ``lengths``, a text shorter than a window is one window.  An ``exact`` window would be
+    mostly numbers and units, which say nothing by their types, so it has its words and no slots.
     """
     for batch in batches:
         for first, _, data, offsets in slices(batch.column("text")):
@@ -88,30 +90,35 @@ def _windows(batches: Iterator[pa.RecordBatch], key: str, lengths: list[int], wa
             sizes = np.diff(words.bounds)
             names = np.append(0, np.cumsum(name))
             # Texts without capitals show no names, so windows with names are read both ways.
-            views = ((np.where(name, NAME, typed), counted | name), (typed, counted))
+            views = ((np.where(name, NAME, typed), counted | name), (typed, counted), (words.hashes, np.zeros(len(name), bool)))
+            replaced = np.append(0, np.cumsum(counted))
             seen = []
             for length in lengths or range(1, WINDOW + 1):
                 for way, (view, slot) in enumerate(views):
                     filled = np.append(0, np.cumsum(slot))
-                    found, at = runs(view, words.bounds, length)
+                    if way < 2:
+                        found, at = runs(view, words.bounds, length)
+                    else:
+                        at = at[(replaced[at + length] - replaced[at]) * 2 > length]
+                        found = stretches(view, at, at + length) if len(at) else np.zeros(0, np.uint64)
                     text = np.searchsorted(words.bounds, at, "right") - 1
                     keep = np.ones(len(at), bool) if wanted is None else may_have(wanted, found)
                     if not lengths and length < WINDOW:
                         keep &= sizes[text] == length
-                    if way:
+                    if way == 1:
                         keep &= names[at + length] > names[at]
-                    # Placeholders alone say nothing.
                     keep &= (filled[at + length] - filled[at]) * 2 <= length
                     seen.append(np.stack([found[keep].view(np.int64), at[keep], text[keep], np.full(keep.sum(), length), np.full(keep.sum(), way)]))
             found, at, text, length, way = np.concatenate(seen, axis=1)
             slots = [mix(words.hashes[a:a + n][views[w][1][a:a + n]]).view(np.int64) for a, n, w in zip(at, length, way, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).take(pa.array(first + text)), pa.array(found), pa.array(at - words.bounds[text]),
-                 pa.array(length), pa.array(slots, pa.list_(pa.int64()))], [key, "window", "place", "length", "slots"])
+                 pa.array(length), pa.array(way == 2), pa.array(slots, pa.list_(pa.int64()))],
+                [key, "window", "place", "length", "exact", "slots"])
 
 
 def _occurrences(pairs: DataFrame) -> DataFrame:
-    """Matched windows ``(doc_id, item_id, part, place, slots, values)``, dealt to the occurrences they may form.
+    """Matched windows ``(doc_id, item_id, part, place, exact, slots, values)``, dealt to the occurrences they may form.
 
     Windows of one copy have the same offset between their places in document and item, or
     neighbouring ones where words were put in or left out.  So each offset, each chain of
@@ -130,7 +137,7 @@ def _occurrences(pairs: DataFrame) -> DataFrame:
     )
     rank = F.struct("support", -F.col("offset"))
     best = F.max(rank).over(Window.partitionBy("doc_id", "item_id", "part", "place"))
-    return parts.withColumn("best", best).where(rank == F.col("best")).select("doc_id", "item_id", "part", "place", "slots", "values")
+    return parts.withColumn("best", best).where(rank == F.col("best")).select("doc_id", "item_id", "part", "place", "exact", "slots", "values")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
@@ -138,13 +145,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.  Returns
     ``doc_id``, ``item_id``, ``covered`` (the share of the item's windows in the fullest occurrence,
-    at least ``share``) and ``n_windows`` (how many the item has), one row per pair.  Items shorter than
+    at least ``share``) and ``n_windows`` (how many the item has), one row per pair.  Windows made
+    mostly of numbers and units are found only unchanged; the share is that of all windows or of
+    the others, whichever is larger.  Items shorter than
     a window match as a whole.  Rows with null ids, and null, empty or blank texts, match
     nothing; an item that occurs in several rows counts once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    schema = "window long, place long, length long, slots array<long>"
+    schema = "window long, place long, length long, exact boolean, slots array<long>"
     known = reliable_checkpoint(
         items.mapInArrow(lambda it: _windows(it, "item_id", [], None), f"item_id long, {schema}").distinct())
     lengths = [r["length"] for r in known.select("length").distinct().collect()]
@@ -152,15 +161,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
     found = rows.mapInArrow(
         lambda it: _windows(it, "doc_id", lengths, bits.value) if lengths else iter(()), f"doc_id long, {schema}")
     pairs = found.select("doc_id", "window", F.col("place").alias("at"), F.col("slots").alias("values")).join(
-        known.select("item_id", "window", "place", "slots"), "window")
-    counts = known.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
+        known.select("item_id", "window", "place", "exact", "slots"), "window")
+    counts = known.groupBy("item_id").agg(
+        F.count_distinct("place").alias("n_windows"), F.count_distinct(F.when(~F.col("exact"), F.col("place"))).alias("n_open"))
     covered = _occurrences(pairs).groupBy("doc_id", "item_id", "part").agg(
         F.size(F.collect_set("place")).alias("found"),
+        F.size(F.collect_set(F.when(~F.col("exact"), F.col("place")))).alias("open"),
         F.flatten(F.collect_set(F.when(F.size("slots") > 0, F.arrays_zip("slots", "values")))).alias("filled"))
     # Each value of the item must stand for one value of the occurrence.
     one_to_one = F.size(F.array_distinct("filled")) <= F.size(F.array_distinct("filled.slots")) * 1.25
+    # Changed numbers leave the exact windows unfound, so the others may also do alone.
+    shares = F.greatest(F.col("found") / F.col("n_windows"), F.when(F.col("n_open") > 0, F.col("open") / F.col("n_open")))
     return (
-        covered.where(one_to_one).groupBy("doc_id", "item_id").agg(F.max("found").alias("found"))
-        .join(counts, "item_id").where(F.col("found") >= F.col("n_windows") * share)
-        .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("covered"), "n_windows")
+        covered.where(one_to_one).join(counts, "item_id").groupBy("doc_id", "item_id")
+        .agg(F.max(shares).alias("covered"), F.first("n_windows").alias("n_windows")).where(F.col("covered") >= share)
     )

@@ -106,6 +106,15 @@ def test_benchmark_items_that_occur_several_times(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 3)]
 
 
+def test_benchmark_items_made_of_numbers(spark):
+    figures, mixed = "3 9 27 81 243 729 2187 6561 19683 59049", "Add 5 kg 7 kg 9 kg 4 kg 8 kg, then tell how heavy the whole load on the cart is."
+    texts = ["We know that 12 + 35 = 47 holds.", f"Powers: {figures}.", "12 + 36 = 48 and 4 10 28 82 244 730 2188 6562 19684 59050",
+             f"Task: {mixed}", mixed.replace("5", "6").replace("7", "3").replace("9", "2").replace("4", "1")]
+    bench = spark.createDataFrame([(1, "12 + 35 = 47"), (2, figures), (3, mixed)], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (3, 3), (4, 3)]
+
+
 def test_main_text(spark):
     html = """<html><head><title>No</title><script>var a="<p>no</p>";</script></head><body><header>Site name</header>
       <nav><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></nav><div class="cookie-notice">We use cookies, lots of them.</div>
