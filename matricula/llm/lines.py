@@ -21,8 +21,8 @@ from matricula.llm.sketches import band_keys, sketch
 from matricula.llm.words import mix, slices
 from matricula.plans.lineage import reliable_checkpoint
 
-SHINGLE = 8
-BINS, BAND_ROWS = 32, 4
+SHINGLE = 5
+BINS, BAND_ROWS = 64, 4
 NEWLINE = 10
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -32,10 +32,11 @@ _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def shingles(line: np.ndarray) -> np.ndarray:
-    """All runs of ``SHINGLE`` bytes of an array, each read as one 64-bit number."""
+    """All runs of ``SHINGLE`` bytes of an array, each as one number: the low bytes of a 64-bit read."""
     if len(line) < SHINGLE:
         return np.zeros(0, np.uint64)
-    return np.ndarray(len(line) - SHINGLE + 1, "<u8", np.ascontiguousarray(line), strides=(1,))
+    padded = np.append(line, np.zeros(8 - SHINGLE, np.uint8))
+    return np.ndarray(len(line) - SHINGLE + 1, "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * SHINGLE) - 1)
 
 
 def line_set(line: bytes) -> np.ndarray:
@@ -70,7 +71,7 @@ class Lines:
         short = np.flatnonzero(self.ends - self.starts < SHINGLE)
         for i in short:
             self.shingles[self.bounds[i]] = line_set(self.line(i))[0]
-        total = np.append(np.uint64(0), np.cumsum(self.shingles * np.uint64(0x9E3779B97F4A7C15) ^ self.shingles >> np.uint64(29)))
+        total = np.append(np.uint64(0), np.cumsum(mix(self.shingles)))
         self.names = mix(total[self.bounds[1:]] - total[self.bounds[:-1]]).view(np.int64)
 
     def line(self, i: int) -> bytes:
@@ -117,7 +118,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Remove every line that is similar to an earlier one, anywhere in the corpus.
 
-    Two lines are similar when the Jaccard similarity of their sets of 8-byte shingles is
+    Two lines are similar when the Jaccard similarity of their sets of 5-byte shingles is
     ``percent`` or more, A-Z in lower case; chains of similar lines form one component, of which
     the line with the smallest document id and line number stays.  Lines without visible text
     are never removed.
