@@ -3,8 +3,10 @@
 The standard library's parser streams a page as events.  Every block (a paragraph, heading or
 list item) is one line with a text-to-tag ratio: characters outside links for each tag.  The
 ratios are smoothed with a Gaussian and split at a threshold; the containers that hold the
-dense lines are the content, and all their blocks are kept, short ones too.  Parts that name
-themselves as menus, footers, adverts, forms or comments never count.
+dense lines are the content, and all their blocks are kept, short ones too.  Where no article
+element marks the content, it is everything in the smallest part of the page that holds all
+dense containers, except containers made mostly of links.  Parts that name themselves as menus,
+footers, adverts, forms or comments never count.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ class Block(NamedTuple):
     text: str
     container: int
     ratio: float
+    linked: int
 
 
 class _Events(HTMLParser):
@@ -49,7 +52,9 @@ class _Events(HTMLParser):
         self.blocks: list[Block] = []
         #: Open elements: name, whether hidden, number of the nearest container, inside an article.
         self.stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
-        self.containers = 0
+        #: Of each container, the one around it; containers are numbered as they open.
+        self.parents = [0]
+        self.articles: set[int] = set()
         self.parts: list[str] = []
         self.linked = self.tags = self.links = 0
 
@@ -57,7 +62,7 @@ class _Events(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             ratio = max(len(text) - self.linked, 0) / (1 + self.tags)
-            self.blocks.append(Block(text, self.stack[-1][2], ratio))
+            self.blocks.append(Block(text, self.stack[-1][2], ratio, self.linked))
             self.linked = self.tags = 0
         self.parts.clear()
 
@@ -77,8 +82,10 @@ class _Events(HTMLParser):
             hidden = True
         hidden = hidden or any(k == "hidden" for k, _ in attrs)
         if tag in CONTAINERS and not article:
-            self.containers += 1
-            container = self.containers
+            self.parents.append(container)
+            container = len(self.parents) - 1
+            if tag in ("article", "main"):
+                self.articles.add(container)
         self.links += tag == "a"
         self.stack.append((tag, hidden, container, article or tag in ("article", "main")))
 
@@ -109,6 +116,22 @@ class _Events(HTMLParser):
                 self.linked += len(data)
 
 
+def _region(parents: list[int], containers: np.ndarray) -> np.ndarray:
+    """Which containers lie in the smallest one that holds all the given ones."""
+    # Numbers grow inwards and onwards, so the first and the last container span all others.
+    top, last = int(containers.min()), int(containers.max())
+    while top != last:
+        if top > last:
+            top = parents[top]
+        else:
+            last = parents[last]
+    inside = np.zeros(len(parents), bool)
+    inside[top] = True
+    for i in range(top + 1, len(parents)):
+        inside[i] = inside[parents[i]]
+    return inside
+
+
 def main_text(html: str) -> str:
     """The text of a page's content regions, blocks joined by one space; empty if there is none."""
     events = _Events()
@@ -126,8 +149,15 @@ def main_text(html: str) -> str:
     sizes = np.array([len(b.text) for b in blocks])
     names, place = np.unique(containers, return_inverse=True)
     inside = np.bincount(place, sizes * dense * (ratios > 0))
-    # A container counts if most of it is dense and it isn't tiny beside the largest one.
-    content = (inside * 2 >= np.bincount(place, sizes)) & (inside * 10 >= inside.max()) & (inside > 0)
+    total = np.bincount(place, sizes)
+    content = (inside * 2 >= total) & (inside > 0)
+    # Beside an article, a container counts if it isn't tiny compared with the largest one.
+    large = content & (inside * 10 >= inside.max())
+    if events.articles.intersection(names[large].tolist()):
+        content = large
+    elif content.any():
+        linked = np.bincount(place, [b.linked for b in blocks])
+        content |= _region(events.parents, names[content])[names] & (linked * 2 <= total)
     return " ".join(b.text for b, keep in zip(blocks, content[place], strict=True) if keep)
 
 

@@ -129,6 +129,15 @@ def test_main_text(spark):
     assert found[1].n_chars == len(found[1].text) and found[2].text == found[None].text == found[3].text == ""
 
 
+def test_main_text_in_separate_containers():
+    long = "A long paragraph of the body, with enough words to outweigh all the other parts of this page by far. " * 8
+    html = f"""<body><div><a href=1>Home</a> <a href=2>News</a> <a href=3>Contact and imprint</a></div><div><div><h1>Title</h1></div>
+      <div>A short lead.</div><div><p>{long}<p>{long}</div><div><a href=4>More news of today</a></div><section><h2>Then</h2><p>Short section.
+      </section><table><tr><td>Height<td>12 m</table><div>The end.</div></div></body>"""
+    body = " ".join([long.strip()] * 2)
+    assert pages.main_text(html) == f"Title A short lead. {body} Then Short section. Height 12 m The end."
+
+
 def test_tokens_equal_the_public_library(spark):
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ours, theirs = bpe.ByteBpe(definition), Tokenizer.from_str(definition)
