@@ -6,7 +6,7 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,9 +23,9 @@ PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded pieces, and chunks of several pieces, that a worker remembers before it starts
-#: afresh; about 250 MB together.
-REMEMBERED_PIECES, REMEMBERED_CHUNKS = 1_000_000, 200_000
+#: Encoded pieces, and chunks of several pieces, that a task remembers before it starts
+#: afresh; about 20 MB together.
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 80_000, 20_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -144,6 +144,11 @@ class ByteBpe:
                 ids.frombytes(self._plain(part))
         return ids
 
+    def forget(self) -> None:
+        """Free the remembered pieces, for the worker process outlives its task."""
+        self.known_pieces.clear()
+        self.known_chunks.clear()
+
     def decode(self, ids: Iterable[int]) -> str:
         """Text of token ids: their vocabulary strings joined, read as UTF-8."""
         strings = self.strings
@@ -168,14 +173,25 @@ def read_definition(path: str | None = None) -> str:
         return file.read()
 
 
+TOKEN_IDS = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+DECODED = T.StructField("decoded", T.StringType())
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole ``text``; null and empty texts have none."""
-    return _with_column(docs, definition, "token_ids", T.ArrayType(T.IntegerType()), _encode)
+    return _with_columns(docs, definition, {TOKEN_IDS: lambda bpe, batch: _encode(bpe, batch["text"])})
 
 
 def decode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` with ``decoded``, the text of each ``token_ids``; null ids give an empty text."""
-    return _with_column(docs, definition, "decoded", T.StringType(), _decode)
+    return _with_columns(docs, definition, {DECODED: lambda bpe, batch: _decode(bpe, batch["token_ids"])})
+
+
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """``docs`` with both ``token_ids`` and ``decoded``, made in one pass over the texts."""
+    return _with_columns(docs, definition, {
+        TOKEN_IDS: lambda bpe, batch: _encode(bpe, batch["text"]),
+        DECODED: lambda bpe, batch: _decode(bpe, batch["token_ids"])})
 
 
 def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
@@ -200,30 +216,34 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.forget()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def _encode(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.Array:
-    ids = [bpe.encode(text.as_py() or "") for text in batch.column("text")]
+def _encode(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    ids = [bpe.encode(text.as_py() or "") for text in texts]
     ends = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64)).astype(np.int32)
     return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join([i.tobytes() for i in ids]), np.int32))
 
 
-def _decode(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.Array:
-    texts = [bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in batch.column("token_ids")]
+def _decode(bpe: ByteBpe, token_ids: pa.Array) -> pa.Array:
+    texts = [bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in token_ids]
     return pa.array(texts, pa.string())
 
 
-def _with_column(docs: DataFrame, definition: str, name: str, kind: T.DataType, make) -> DataFrame:
-    """``docs`` with the column ``name`` made from each batch; a column of that name is replaced."""
-    docs = docs.drop(name)
+def _with_columns(docs: DataFrame, definition: str, makers: dict[T.StructField, Callable]) -> DataFrame:
+    """``docs`` with columns made from each batch, one after the other; columns of their names are replaced."""
+    docs = docs.drop(*[field.name for field in makers])
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, make(bpe, batch)], [*batch.schema.names, name])
+            for field, make in makers.items():
+                batch = pa.RecordBatch.from_arrays([*batch.columns, make(bpe, batch)], [*batch.schema.names, field.name])
+            yield batch
+        bpe.forget()
 
-    return docs.mapInArrow(extend, T.StructType([*docs.schema.fields, T.StructField(name, kind)]))
+    return docs.mapInArrow(extend, T.StructType([*docs.schema.fields, *makers]))

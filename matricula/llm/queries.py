@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.llm import bpe, decontamination, language_model, lines, pages, quality, repeats, toxicity, vectors
+from matricula.llm import (
+    bpe,
+    centroids,
+    decontamination,
+    language_model,
+    lines,
+    pages,
+    quality,
+    repeats,
+    sentence_pieces,
+    toxicity,
+    vectors,
+)
 from matricula.llm import near_duplicates as near
 from matricula.llm.samples import fold, labelled_texts
 
@@ -28,6 +40,17 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.encoding_digests(read(spark, tables_dir, "documents"), bpe.read_definition())
 
 
+def documents_in_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token count and digests, by the ranks of a byte-level vocabulary."""
+    return sentence_pieces.encoding_digests(read(spark, tables_dir, "documents"), sentence_pieces.read_ranks())
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight, with a digest of the cluster's centroid."""
+    found = centroids.cluster_vectors(read(spark, tables_dir, "embeddings"), clusters=8, rounds=10, dimensions=64)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from labelled documents of three folds in four."""
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
