@@ -424,10 +424,10 @@ def request_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_request_log(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, segments: int = 4,
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, segments: int = 2,
     method: str = DEFAULT_METHOD, as_of: str | None = None,
 ) -> DataFrame:
-    """Applies the four logs segment by segment; rerun with the same ``out_dir`` to resume."""
+    """Applies the four logs in order of arrival; rerun with the same ``out_dir`` to resume."""
     logs = _logs(spark, tables_dir, rlog.LOGS)
     return rlog.apply_request_log(spark, _tables(spark, tables_dir), logs, _out(spark, out_dir, "applied-log"),
                                   segments=segments, method=method, as_of=as_of)
