@@ -18,15 +18,18 @@ from matricula.operators import analytics as ana
 from matricula.operators import changes as chg
 from matricula.operators import credentials as cred
 from matricula.operators import dashboard as dash
+from matricula.operators import history as hist
 from matricula.operators import listings as lst
 from matricula.operators import messages
 from matricula.operators import outcomes as outc
+from matricula.operators import people as ppl
+from matricula.operators import related as rel
 from matricula.operators import requests as req
 from matricula.operators import validation as val
 from matricula import schemas
 from matricula.functions.credentials import DEFAULT_METHOD
 from matricula.plans import request_log as rlog
-from matricula.plans.lineage import fresh_dir
+from matricula.plans.lineage import fresh_dir, reliable_checkpoint
 from matricula.sources import exports as exp
 from matricula.sources import snapshots as snap
 from matricula.sources.tables import read_table, table_path
@@ -433,6 +436,53 @@ def apply_request_log(
                                   segments=segments, method=method, as_of=as_of)
 
 
+def _decided_logs(spark: SparkSession, tables_dir: str):
+    """The four tables, their logs and the decisions about all requests."""
+    tables, logs = _tables(spark, tables_dir), _logs(spark, tables_dir, rlog.LOGS)
+    return tables, logs, rlog.decide_requests(tables, logs)
+
+
+def course_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version each course has had, as the request logs changed it."""
+    tables, logs, decisions = _decided_logs(spark, tables_dir)
+    return hist.course_history(tables["courses"], logs["course_requests"], decisions)
+
+
+def enrollments_with_course_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored enrollment with its course as it stood on the enrollment date."""
+    return hist.enrollments_with_course_version(_t(spark, tables_dir, "enrollments"), course_history(spark, tables_dir))
+
+
+def snapshot_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored value that the request logs change, before and after."""
+    tables, logs, decisions = _decided_logs(spark, tables_dir)
+    changes = {name: rlog.changed_rows(name, logs[log], decisions, method=None) for name, log in rlog.LOG_OF.items()}
+    return hist.snapshot_differences(tables, changes)
+
+
+def related_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every course the five courses that share most of its participants."""
+    return rel.related_courses(*_t(spark, tables_dir, "enrollments", "courses"))
+
+
+def merge_duplicate_participants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes ``participants`` and ``enrollments`` after the merge; returns one row per person."""
+    target = _out(spark, out_dir, "merged-participants")
+    participants, enrollments = _t(spark, tables_dir, "participants", "enrollments")
+    merged = reliable_checkpoint(ppl.merged_participants(participants))
+    merged.drop("merged_ids").write.parquet(f"{target}/participants")
+    ppl.moved_enrollments(enrollments, merged).write.parquet(f"{target}/enrollments")
+    moved = read_table(spark, target, "enrollments")
+    return ppl.with_enrollment_counts(merged.drop("password_hash"), moved)
+
+
+def release_anonymous_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 5,
+                                  secret: str | None = None) -> DataFrame:
+    """Writes the released rows as a dataset of their own and returns it."""
+    released = ppl.anonymous_enrollments(*_t(spark, tables_dir, "enrollments", "participants"), k=k, secret=secret)
+    return spark.read.parquet(_write_table(spark, released, out_dir, "anonymous-enrollments"))
+
+
 def monthly_enrollment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ana.monthly_enrollment_growth(_t(spark, tables_dir, "enrollments"))
 
