@@ -3,8 +3,8 @@
 The standard library's parser streams a page as events.  Every block (a paragraph, heading or
 list item) is one line with a text-to-tag ratio: characters outside links for each tag.  The
 ratios are smoothed with a Gaussian and split at a threshold; the containers that hold the
-dense lines are the content, and all their blocks are kept, short ones too.  Where no article
-element marks the content, it is everything in the smallest part of the page that holds all
+dense lines are the content, as is every article, and all their blocks are kept, short ones too.
+Where no article element marks the content, it is everything in the smallest part of the page that holds all
 dense containers, except containers made mostly of links.  Parts that name themselves as menus,
 footers, adverts, forms or comments never count.
 """
@@ -26,14 +26,23 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split())
 HIDDEN = frozenset(
-    "head script style noscript template nav footer aside form menu dialog button select textarea svg iframe object "
+    "head title script style noscript template nav footer aside menu dialog button select textarea svg iframe object "
     "audio video canvas".split())
 CONTAINERS = frozenset("article main section div td body".split())
+#: What a head may hold; any other element ends it, even without an end tag.
+OF_HEAD = frozenset("title script style noscript template base link meta".split())
+#: Elements that are one piece of text or a whole article: a word inside a name, as in
+#: "share-price", says nothing about them, only a name of its own does.
+TEXTS = frozenset("article p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figure figcaption".split()) | INLINE
 #: Words in a class, id or role that mark a part as something other than the article.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|nav|navbar|navigation|menu|"
     r"breadcrumbs?|sidebar|complementary|footer|contentinfo|masthead|comments?|disqus|replies|respond|cookies?|consent|"
     r"notice|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|widget)(?:$|[\s_-])", re.I)
+#: Names about a part that is missing or stands beside this one, such as "no-sidebar".
+ELSEWHERE = re.compile(r"(?<!\S)(?:no|not|without|has|with|hide|hidden)[_-]\S+", re.I)
+#: How an element is hidden: with the form around it, which an article ends, or for good.
+FORM, HIDES = 1, 2
 SMOOTH = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 
 
@@ -44,14 +53,22 @@ class Block(NamedTuple):
     linked: int
 
 
+def _is_aside(tag: str, names: str) -> bool:
+    """True if the class, id or role of an element marks it as something other than the article."""
+    if tag in TEXTS:
+        return any(ASIDE.fullmatch(name) for name in names.split())
+    return ASIDE.search(ELSEWHERE.sub("", names)) is not None
+
+
 class _Events(HTMLParser):
-    """Collects the visible blocks of a page."""
+    """Collects the visible blocks of a page; those of forms only if ``forms`` is set or an article holds them."""
 
-    def __init__(self) -> None:
+    def __init__(self, forms: bool) -> None:
         super().__init__(convert_charrefs=True)
+        self.forms = forms
         self.blocks: list[Block] = []
-        #: Open elements: name, whether hidden, number of the nearest container, inside an article.
-        self.stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        #: Open elements: name, how hidden, number of the nearest container, inside an article.
+        self.stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
         #: Of each container, the one around it; containers are numbered as they open.
         self.parents = [0]
         self.articles: set[int] = set()
@@ -71,16 +88,22 @@ class _Events(HTMLParser):
             self.end_block()
         if not self.stack[-1][1]:
             self.tags += 1
+        if self.stack[-1][0] == "head" and tag not in OF_HEAD:
+            self.stack.pop()
         if tag in VOID:
             return
         if tag in ("p", "li", "td", "tr", "option", "dt", "dd"):
             self._close(tag, limit=CONTAINERS | {"ul", "ol", "dl", "table"} if tag != "td" else {"tr", "table"})
         _, hidden, container, article = self.stack[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hidden = hidden or tag in HIDDEN or tag == "header" and not article
-        if tag not in ("html", "body", "article", "main") and names and ASIDE.search(names):
-            hidden = True
-        hidden = hidden or any(k == "hidden" for k, _ in attrs)
+        if (tag in HIDDEN or tag == "header" and not article or any(k == "hidden" for k, _ in attrs)
+                or tag not in ("html", "body", "main") and _is_aside(tag, names)):
+            hidden = HIDES
+        elif tag == "form" and not self.forms:
+            hidden = max(hidden, FORM)
+        elif tag in ("article", "main") and hidden == FORM:
+            # Some pages lie in one form as a whole.
+            hidden = 0
         if tag in CONTAINERS and not article:
             self.parents.append(container)
             container = len(self.parents) - 1
@@ -133,8 +156,15 @@ def _region(parents: list[int], containers: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str) -> str:
-    """The text of a page's content regions, blocks joined by one space; empty if there is none."""
-    events = _Events()
+    """The text of a page's content regions, blocks joined by one space; empty if there is none.
+
+    Forms don't count, unless the page has no text outside them.
+    """
+    return _main_text(html, forms=False) or ("<form" in html.lower() and _main_text(html, forms=True)) or ""
+
+
+def _main_text(html: str, forms: bool) -> str:
+    events = _Events(forms)
     events.feed(html)
     events.close()
     events.end_block()
@@ -152,9 +182,9 @@ def main_text(html: str) -> str:
     total = np.bincount(place, sizes)
     content = (inside * 2 >= total) & (inside > 0)
     # Beside an article, a container counts if it isn't tiny compared with the largest one.
-    large = content & (inside * 10 >= inside.max())
-    if events.articles.intersection(names[large].tolist()):
-        content = large
+    articles = np.isin(names, list(events.articles))
+    if articles.any():
+        content = articles | content & (inside * 10 >= inside.max())
     elif content.any():
         linked = np.bincount(place, [b.linked for b in blocks])
         content |= _region(events.parents, names[content])[names] & (linked * 2 <= total)

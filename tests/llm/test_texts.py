@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from matricula.llm import bpe, decontamination, language_model, pages, quality, toxicity
@@ -138,6 +139,24 @@ def test_main_text_in_separate_containers():
     assert pages.main_text(html) == f"Title A short lead. {body} Then Short section. Height 12 m The end."
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<html><head><title>No</title><body><p>Text of a page whose head has no end.</p></body>", "Text of a page whose head has no end."),
+    ("<title>No</title><p>Text of a page without a head.</p>", "Text of a page without a head."),
+    ("<body><form action=x><header>Site</header><div><p>A page that lies in one form.</p><p>As a whole.</p></div></form></body>",
+     "A page that lies in one form. As a whole."),
+    ("<body><form><nav>Menu</nav>Name <input><article><p>An article in a form.</p></article></form></body>", "An article in a form."),
+    ("<body><div class='no-sidebar content'><p>Text in a part without a sidebar.</p></div><div class='left-sidebar'>See also</div></body>",
+     "Text in a part without a sidebar."),
+    ("<article><h2 id='search-algorithms'>Search</h2><p class='share-price'>The price fell by two.</p><p class='advert'>Buy!</p></article>",
+     "Search The price fell by two."),
+    ("<article><ul><li><a href=1>First link</a><li><a href=2>Second link</a></ul></article>", "First link Second link"),
+    (f"<article><p>{'A long first article. ' * 99}</article><article><p>A short one.</article>", "A long first article. " * 99 + "A short one."),
+    (f"<main><p>{'word ' * 200000}</p></main>", ("word " * 200000).strip()),
+])
+def test_main_text_of_unusual_pages(html, text):
+    assert pages.main_text(html) == text
+
+
 def test_tokens_equal_the_public_library(spark):
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ours, theirs = bpe.ByteBpe(definition), Tokenizer.from_str(definition)
