@@ -48,6 +48,10 @@ def _accent_map() -> tuple[str, str]:
 ACCENTED, PLAIN = _accent_map()
 _PY_ACCENTS = str.maketrans(ACCENTED, PLAIN)
 _MARKS = r"\p{M}+"
+# Korean syllables are made of up to three letters: 19 first ones, 21 vowels and 27 last ones or none.
+_SYLLABLES = "[\uac00-\ud7a3]"
+_LETTERS = [[chr(start + i) for i in range(n)] for start, n in ((0x1100, 19), (0x1161, 21))]
+_LETTERS.append(["", *[chr(0x11A8 + i) for i in range(27)]])
 
 
 def strip_text(c: Column | str) -> Column:
@@ -70,15 +74,28 @@ def is_blank(c: Column | str) -> Column:
     return stripped_or_blank(c) == F.lit("")
 
 
+def _spelled_out(text: Column) -> Column:
+    """Korean syllables as their letters, as canonical decomposition writes them."""
+    first, vowels, last = (F.array(*map(F.lit, letters)) for letters in _LETTERS)
+
+    def letters(c: Column) -> Column:
+        i = F.ascii(c) - 0xAC00
+        parts = (F.get(first, F.floor(i / 588).cast("int")), F.get(vowels, F.floor(i % 588 / 28).cast("int")), F.get(last, i % 28))
+        return F.when(c.rlike(_SYLLABLES), F.concat(*parts)).otherwise(c)
+
+    return F.when(text.rlike(_SYLLABLES), F.array_join(F.transform(F.split(text, ""), letters), "")).otherwise(text)
+
+
 def fold(c: Column | str) -> Column:
     """Case- and accent-blind comparison key; trailing spaces still count."""
-    col = F.col(c) if isinstance(c, str) else c
+    col = _spelled_out(F.col(c) if isinstance(c, str) else c)
     return F.regexp_replace(F.lower(F.translate(col, ACCENTED, PLAIN)), _MARKS, "")
 
 
 def fold_py(text: str) -> str:
     """The same key computed in Python, for parameters such as a search term."""
-    return uregex.sub(_MARKS, "", text.translate(_PY_ACCENTS).lower())
+    letters = re.sub(_SYLLABLES, lambda syllable: unicodedata.normalize("NFD", syllable[0]), text)
+    return uregex.sub(_MARKS, "", letters.translate(_PY_ACCENTS).lower())
 
 
 def like_regex(term: str) -> str:
@@ -121,6 +138,11 @@ def parse_int(c: Column | str, bits: int = 64) -> Column:
     return value
 
 
+def is_integer(c: Column | str) -> Column:
+    """True for stripped text of an optional sign and digits, however large the number; null if the text is null."""
+    return strip_text(c).rlike("^[+-]?[0-9]+$")
+
+
 def int_malformed(c: Column | str, bits: int = 64) -> Column:
     """Non-blank text that ``parse_int`` cannot read."""
     return ~is_blank(c) & parse_int(c, bits).isNull()

@@ -26,6 +26,7 @@ from matricula.functions.text import (
     error_list,
     error_summary,
     fold,
+    is_integer,
     length_over,
     parse_date,
     parse_int,
@@ -370,15 +371,16 @@ def update_courses(
     reqs = requests_of(course_requests, "update").select(
         "seq", "course_id", F.coalesce("name", F.lit("")).alias("name"),
         F.coalesce("description", F.lit("")).alias("description"),
-        parse_int("duration_hours", 32).alias("_duration"), parse_int("category_id").alias("_cat"))
+        parse_int("duration_hours", 32).alias("_duration"), parse_int("category_id").alias("_cat"),
+        F.coalesce(is_integer("category_id"), F.lit(False)).alias("_number"))
     stored = courses.select("course_id", F.lit(True).alias("_exists"))
     known = categories.select(F.col("category_id").alias("_cat"), F.lit(True).alias("_known"))
     reqs = reqs.join(stored, "course_id", "left").join(known, "_cat", "left")
     errors = error_list(
         (F.col("_exists").isNull(), NOT_FOUND),
         (F.col("_duration").isNull(), "duration_hours_invalid"),
-        (F.col("_cat").isNull(), "category_id_invalid"),
-        (F.col("_cat").isNotNull() & F.col("_known").isNull(), "category_unknown"),
+        (~F.col("_number"), "category_id_invalid"),
+        (F.col("_number") & F.col("_known").isNull(), "category_unknown"),
         (length_over("name", schemas.LIMITS["courses"]["name"]), "name_too_long"),
     )
     decided = _latest_accepted(reqs.withColumn("errors", errors).withColumn("status", _status(F.col("errors"))),

@@ -96,7 +96,7 @@ def form_rule_violations(logs: dict[str, DataFrame]) -> DataFrame:
     register = F.col("kind") == "register"
     person_rules = error_list(
         (~email.rlike(EMAIL_SHAPE), "email_shape"),
-        (register & F.coalesce(parse_int("age") < 0, F.lit(False)), "age_negative"),
+        (register & F.coalesce(strip_text("age").rlike("^-0*[1-9][0-9]*$"), F.lit(False)), "age_negative"),
         (register & ~gender.isin(*GENDERS), "gender_not_listed"),
     )
     parts = [

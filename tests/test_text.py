@@ -72,3 +72,30 @@ def test_error_summary_and_utc_day(spark):
                                "e array<string>, t timestamp")
     row = df.select(text.error_summary("e"), text.utc_day(F.col("t"))).first()
     assert row[0] == "name_required email_taken"
+
+
+def test_composed_and_decomposed_korean_are_alike(spark):
+    import unicodedata
+
+    names = ["한국어 수업", "각 Ébène", "가나다", "값", "plain"]
+    rows = [(n, unicodedata.normalize("NFD", n)) for n in names]
+    df = spark.createDataFrame(rows, "composed string, decomposed string")
+    got = df.select(text.fold("composed"), text.fold("decomposed")).collect()
+    assert all(a == b == text.fold_py(n) for (a, b), n in zip(got, names)) and len({a for a, _ in got}) == len(names)
+
+
+def test_numbers_beyond_64_bits(spark):
+    from matricula.operators import changes, validation
+
+    huge = "9" * 20
+    courses = spark.createDataFrame([(1, "a", "", 3, 1)], changes.schemas.COURSES)
+    edits = spark.createDataFrame(
+        [(i, None, "update", 1, "a", "", "3", c) for i, c in enumerate([huge, "", "x", " 1 "])], changes.schemas.COURSE_REQUESTS)
+    outcomes, _ = changes.update_courses(edits, courses, spark.createDataFrame([(1, "c", "")], changes.schemas.CATEGORIES))
+    assert {r.seq: r.errors for r in outcomes.collect()} == {0: ["category_unknown"], 1: ["category_id_invalid"], 2: ["category_id_invalid"], 3: []}
+    ages = [f"-{huge}", "-0", "-1", huge, "- 1"]
+    people = spark.createDataFrame(
+        [(i, None, "register", None, "n", "a@b", "1", "", age, "Otro", "", "", "") for i, age in enumerate(ages)], changes.schemas.PARTICIPANT_REQUESTS)
+    logs = {"participant_requests": people, "course_requests": edits.limit(0),
+            "category_requests": spark.createDataFrame([], changes.schemas.CATEGORY_REQUESTS)}
+    assert {(r.seq, r.rule) for r in validation.form_rule_violations(logs).collect()} == {(0, "age_negative"), (2, "age_negative")}
