@@ -26,7 +26,9 @@ def _category_rows(enrollments: DataFrame, courses: DataFrame, categories: DataF
 def distinct_participants_by_category(
     enrollments: DataFrame, courses: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    rows = _category_rows(enrollments, courses, categories)
+    # Each pair once, before the courses' ids decide where a row goes.
+    pairs = enrollments.dropDuplicates(["course_id", "participant_id"])
+    rows = _category_rows(pairs, courses, categories)
     return rows.groupBy("category_id", "category").agg(
         F.count_distinct("participant_id").alias("participants"))
 
@@ -47,17 +49,12 @@ def approx_distinct_participants_by_category(
 
 def duplicate_participant_groups(participants: DataFrame) -> DataFrame:
     """(field, participant_id, group_first_id, group_size) for shared names, emails and phones."""
-    out = None
-    for field in ("name", "email", "phone"):
-        keyed = participants.where(F.col(field).isNotNull()).select(
-            "participant_id", fold(strip_text(field)).alias("_key"))
-        groups = keyed.groupBy("_key").agg(
-            F.min("participant_id").alias("group_first_id"), F.count(F.lit(1)).alias("group_size")
-        ).where(F.col("group_size") >= 2)
-        part = keyed.join(groups, "_key").select(
-            F.lit(field).alias("field"), "participant_id", "group_first_id", "group_size")
-        out = part if out is None else out.unionByName(part)
-    return out
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), fold(strip_text(f)).alias("key")) for f in ("name", "email", "phone")])
+    keyed = participants.select("participant_id", F.explode(fields).alias("k")).select(
+        "participant_id", "k.field", "k.key").where("key is not null")
+    groups = keyed.groupBy("field", "key").agg(
+        F.min("participant_id").alias("group_first_id"), F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
+    return keyed.join(groups, ["field", "key"]).select("field", "participant_id", "group_first_id", "group_size")
 
 
 def duplicate_enrollment_pairs(enrollments: DataFrame) -> DataFrame:

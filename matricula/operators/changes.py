@@ -189,11 +189,8 @@ def _person_keys() -> dict[str, Column]:
 def _stored_person_keys(participants: DataFrame, asked: DataFrame) -> DataFrame:
     """(field, key) of the stored names, emails, phones and usernames that some
     request asks for; stored values are filtered to the asked keys first."""
-    parts = None
-    for field in UNIQUE_PERSON_FIELDS:
-        part = participants.where(F.col(field).isNotNull()).select(
-            F.lit(field).alias("field"), fold(field).alias("key"))
-        parts = part if parts is None else parts.unionByName(part)
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), fold(f).alias("key")) for f in UNIQUE_PERSON_FIELDS])
+    parts = participants.select(F.explode(fields).alias("k")).select("k.field", "k.key").where("key is not null")
     wanted = asked.select("field", "key").distinct()
     return parts.join(wanted, ["field", "key"], "left_semi").distinct()
 
@@ -495,7 +492,8 @@ def _delete(
     status = (F.when(F.col("_exists").isNull(), F.lit(NOT_FOUND))
               .when(F.col("_blocked").isNotNull(), F.lit(HAS_DEPENDENTS))
               .otherwise(F.lit(DELETED)))
-    outcomes = reqs.select("seq", id_col, status.alias("status"))
+    # Stored once: the table and the result both need the outcomes.
+    outcomes = reliable_checkpoint(reqs.select("seq", id_col, status.alias("status")))
     gone = outcomes.where(F.col("status") == DELETED).select(id_col)
     return outcomes, table.join(gone, id_col, "left_anti")
 

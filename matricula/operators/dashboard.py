@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.functions.text import month_key
+from matricula.plans.lineage import reliable_checkpoint
 from matricula.plans.ordering import with_positions
 
 TOP_K = 5
@@ -34,14 +35,30 @@ def enrollments_per_course(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def counted_courses(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+def enrollment_counts(enrollments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``enrollments_per_course`` and ``monthly_counts`` from one scan of the enrollments.
+
+    Both are summed up from a stored count per course and month.
+    """
+    counts = reliable_checkpoint(enrollments.groupBy("course_id", month_key("enrolled_on").alias("month")).agg(
+        F.count("participant_id").alias("people"), F.count(F.lit(1)).alias("rows")))
+    per_course = counts.where("course_id is not null").groupBy("course_id").agg(F.sum("people").alias("enrollments"))
+    return per_course, counts.groupBy("month").agg(F.sum("rows").alias("enrollments"))
+
+
+def counted_courses(per_course: DataFrame, courses: DataFrame) -> DataFrame:
     """Per stored course with at least one enrollment row: id, name, count."""
-    return enrollments_per_course(enrollments).join(courses.select("course_id", "name"), "course_id")
+    return per_course.join(courses.select("course_id", "name"), "course_id")
 
 
 def top_courses(enrollments: DataFrame, courses: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` courses with most enrollments, ties by course id."""
-    top = counted_courses(enrollments, courses).orderBy(F.desc("enrollments"), "course_id").limit(k)
+    return most_enrolled(enrollments_per_course(enrollments), courses, k)
+
+
+def most_enrolled(per_course: DataFrame, courses: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``top_courses`` from the enrollments per course."""
+    top = counted_courses(per_course, courses).orderBy(F.desc("enrollments"), "course_id").limit(k)
     # At most k rows: a global window here is bounded by k.
     rank = F.row_number().over(Window.orderBy(F.desc("enrollments"), "course_id"))
     return top.select(rank.cast("int").alias("rank"), "course_id", "name", "enrollments")
@@ -50,7 +67,7 @@ def top_courses(enrollments: DataFrame, courses: DataFrame, k: int = TOP_K) -> D
 def course_enrollment_ranking(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Every counted course with its distinct 1-based rank."""
     ranked = with_positions(
-        counted_courses(enrollments, courses), [F.desc("enrollments"), F.asc("course_id")], "rank"
+        counted_courses(enrollments_per_course(enrollments), courses), [F.desc("enrollments"), F.asc("course_id")], "rank"
     )
     return ranked.select("course_id", "name", "enrollments", "rank")
 
@@ -59,7 +76,12 @@ def enrollments_by_category(
     enrollments: DataFrame, courses: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Enrollment rows (not people) with a non-null participant per category."""
-    per_course = enrollments_per_course(enrollments).join(
+    return summed_by_category(enrollments_per_course(enrollments), courses, categories)
+
+
+def summed_by_category(per_course: DataFrame, courses: DataFrame, categories: DataFrame) -> DataFrame:
+    """``enrollments_by_category`` from the enrollments per course."""
+    per_course = per_course.join(
         courses.select("course_id", "category_id").where(F.col("category_id").isNotNull()), "course_id"
     )
     per_category = per_course.groupBy("category_id").agg(F.sum("enrollments").alias("enrollments"))
@@ -81,8 +103,13 @@ def monthly_enrollments(enrollments: DataFrame) -> DataFrame:
     One row per calendar month present, so the ordering window is bounded by
     the span of dates, not by the number of enrollments.
     """
+    return months_in_order(monthly_counts(enrollments))
+
+
+def months_in_order(months: DataFrame) -> DataFrame:
+    """``monthly_enrollments`` from the monthly counts."""
     order = Window.orderBy(F.asc_nulls_first("month"))
-    return monthly_counts(enrollments).select(
+    return months.select(
         F.row_number().over(order).cast("int").alias("position"), "month", "enrollments"
     )
 
@@ -104,9 +131,10 @@ def chart_series(enrollments: DataFrame, courses: DataFrame, categories: DataFra
     Each series collects one small aggregate: at most ``TOP_K`` courses, one row
     per category and one per month.
     """
-    top = top_courses(enrollments, courses)
-    cats = enrollments_by_category(enrollments, courses, categories)
-    months = monthly_enrollments(enrollments)
+    per_course, monthly = enrollment_counts(enrollments)
+    top = most_enrolled(per_course, courses)
+    cats = summed_by_category(per_course, courses, categories)
+    months = months_in_order(monthly)
     return (
         _series(top, "top_courses", "rank", "name")
         .unionByName(_series(cats, "by_category", "category_id", "category"))
@@ -126,13 +154,14 @@ def dashboard(
     courses: DataFrame, participants: DataFrame, enrollments: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """The whole dashboard in one row."""
-    top = top_courses(enrollments, courses).agg(
+    per_course, monthly = enrollment_counts(enrollments)
+    top = most_enrolled(per_course, courses).agg(
         F.array_sort(F.collect_list(F.struct("rank", "course_id", "name", "enrollments"))).alias("top_courses")
     )
-    cats = enrollments_by_category(enrollments, courses, categories).agg(
+    cats = summed_by_category(per_course, courses, categories).agg(
         F.array_sort(F.collect_list(F.struct("category_id", "category", "enrollments"))).alias("by_category")
     )
-    months = monthly_enrollments(enrollments).agg(
+    months = months_in_order(monthly).agg(
         F.array_sort(F.collect_list(F.struct("position", "month", "enrollments"))).alias("m")
     ).select(F.transform("m", lambda x: F.struct(x["month"].alias("month"),
                                                 x["enrollments"].alias("enrollments"))).alias("by_month"))

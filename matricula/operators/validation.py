@@ -109,14 +109,6 @@ def form_rule_violations(logs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def stored_key_counts(table: DataFrame, column: str, asked: DataFrame) -> DataFrame:
-    """(_key, matches): stored rows per folded value of ``column`` (nulls left
-    out), only for the keys in ``asked``; stored values are filtered first."""
-    stored = table.where(F.col(column).isNotNull()).select(fold(column).alias("_key"))
-    return (stored.join(asked.select("_key").distinct(), "_key", "left_semi").groupBy("_key")
-            .agg(F.count(F.lit(1)).alias("matches")))
-
-
 # Fields of registration requests checked against the same stored column.
 CONFLICT_FIELDS = [
     ("category_requests", "categories", ["name"]),
@@ -129,17 +121,19 @@ def existing_value_conflicts(logs: dict[str, DataFrame], tables: dict[str, DataF
     """(log, seq, field, matches) for registration values already stored."""
     parts = []
     for log_name, table_name, fields in CONFLICT_FIELDS:
-        reqs = requests_of(logs[log_name], "register")
-        for field in fields:
-            value = F.coalesce(strip_text(field), F.lit(""))
-            keyed = reqs.select("seq", value.alias("_v"))
-            if field == "username":
-                keyed = keyed.where(F.col("_v") != "")
-            keyed = keyed.select("seq", fold("_v").alias("_key"))
-            parts.append(
-                keyed.join(stored_key_counts(tables[table_name], field, keyed), "_key").select(
-                    F.lit(log_name).alias("log"), "seq", F.lit(field).alias("field"), "matches")
-            )
+        def entries(rows: DataFrame, value, *columns: str) -> DataFrame:
+            """One row per field with its comparison key, from a single scan."""
+            keys = F.array(*[F.struct(F.lit(f).alias("field"), value(f).alias("_key")) for f in fields])
+            return rows.select(*columns, F.explode(keys).alias("k")).select(*columns, "k.field", "k._key").where("_key is not null")
+
+        def typed(field: str):
+            text = F.coalesce(strip_text(field), F.lit(""))
+            return fold(F.nullif(text, F.lit("")) if field == "username" else text)
+
+        asked = entries(requests_of(logs[log_name], "register"), typed, "seq")
+        stored = entries(tables[table_name], fold).join(asked.select("field", "_key").distinct(), ["field", "_key"], "left_semi")
+        counts = stored.groupBy("field", "_key").agg(F.count(F.lit(1)).alias("matches"))
+        parts.append(asked.join(counts, ["field", "_key"]).select(F.lit(log_name).alias("log"), "seq", "field", "matches"))
     return reduce(DataFrame.unionByName, parts)
 
 
