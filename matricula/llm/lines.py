@@ -74,6 +74,19 @@ class Lines:
         total = np.append(np.uint64(0), np.cumsum(mix(self.shingles)))
         self.names = mix(total[self.bounds[1:]] - total[self.bounds[:-1]]).view(np.int64)
 
+    def set_sizes(self) -> np.ndarray:
+        """Number of distinct shingles of each line."""
+        # Line number and shingle side by side in one number sort fast together.
+        sizes = np.zeros(len(self.starts), np.int32)
+        part = 1 << (64 - 8 * SHINGLE)
+        for i in range(0, len(sizes), part):
+            bounds = self.bounds[i:i + part + 1]
+            owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+            keys = np.sort(owner << np.uint64(8 * SHINGLE) | self.shingles[bounds[0]:bounds[-1]])
+            new = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+            sizes[i:i + part] = np.bincount((new >> np.uint64(8 * SHINGLE)).astype(np.int64), minlength=len(bounds) - 1)
+        return sizes
+
     def line(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
@@ -86,8 +99,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.array(first + lines.text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(rows), batch.column("row_key").take(rows), pa.array(lines.number), pa.array(lines.names),
-                 pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BINS // BAND_ROWS, dtype=np.int32), bands.ravel())],
-                ["doc_id", "row_key", "number", "id", "bands"])
+                 pa.array(lines.set_sizes()), pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BINS // BAND_ROWS, dtype=np.int32), bands.ravel())],
+                ["doc_id", "row_key", "number", "id", "size", "bands"])
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -133,14 +146,15 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
     texts = keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "row_key", "text")
     lines = reliable_checkpoint(texts.mapInArrow(
-        _signatures, "doc_id long, row_key long, number int, id long, bands array<long>"))
+        _signatures, "doc_id long, row_key long, number int, id long, size int, bands array<long>"))
 
     def items_of(ids: DataFrame) -> DataFrame:
         bits = docs.sparkSession.sparkContext.broadcast(key_bits(ids, "id"))
         found = texts.select("text").mapInArrow(lambda it: _wanted_lines(it, bits.value), "id long, item binary")
         return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
-    similar = similar_components(lines.select("id", "bands"), items_of, percent, line_set)
+    sizes = lines.select("id", "size").dropDuplicates(["id"])
+    similar = similar_components(lines.select("id", "bands"), items_of, percent, line_set, sizes)
     places = lines.select("id", F.struct("doc_id", "row_key", "number").alias("place")).join(similar, "id", "left").select(
         F.coalesce("component", "id").alias("group"), "place")
     firsts = places.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")

@@ -89,18 +89,31 @@ def unpacked(item: bytes) -> np.ndarray:
     return np.frombuffer(item, np.uint64)
 
 
+def close_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets don't differ too much in size to reach the similarity."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}")), side)
+    return pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
+
+
 def similar_components(
-    signed: DataFrame, items_of: Callable[[DataFrame], DataFrame], percent: int, set_of: Callable[[bytes], np.ndarray] = unpacked
+    signed: DataFrame, items_of: Callable[[DataFrame], DataFrame], percent: int, set_of: Callable[[bytes], np.ndarray] = unpacked,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``(id, component)`` of all ids linked by a Jaccard similarity of ``percent`` or more.
 
     ``signed (id, bands)`` proposes what to compare: ids that share a band.  ``items_of(ids)``
     returns ``(id, item)`` for the ids of a DataFrame, each once; it may return some more.
-    ``set_of(item)`` is the sorted array of the distinct members of an item's whole set.
+    ``set_of(item)`` is the sorted array of the distinct members of an item's whole set.  With
+    ``sizes (id, size)`` of these sets, items are fetched only for pairs close enough in size,
+    and again for the few that must be compared in blocks.
     """
     members = reliable_checkpoint(shared_buckets(signed))
-    items = reliable_checkpoint(items_of(members.select("id").distinct()))
     pairs = end_pairs(members)
+    if sizes is not None:
+        pairs = reliable_checkpoint(close_in_size(pairs, sizes, percent))
+    wanted = members.select("id") if sizes is None else pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    items = reliable_checkpoint(items_of(wanted.distinct()))
     both = (
         pairs.join(items.select(F.col("id").alias("a"), F.col("item").alias("left")), "a")
         .join(items.select(F.col("id").alias("b"), F.col("item").alias("right")), "b")
@@ -110,6 +123,10 @@ def similar_components(
     blocks = reliable_checkpoint(open_blocks(members, found))
     if blocks.isEmpty():
         return found
+    if sizes is not None:
+        # Spark deletes the shuffle files of finished jobs once the driver has collected their plans.
+        members.sparkSession.sparkContext._jvm.System.gc()
+        items = reliable_checkpoint(items_of(blocks.select("id").distinct()))
     more = (
         blocks.join(items, "id").groupBy("bucket", "i", "j")
         .applyInArrow(lambda t: _compare_block(t, percent, set_of), "a long, b long")
