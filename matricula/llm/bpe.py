@@ -24,8 +24,8 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded pieces, and chunks of several pieces, that a task remembers before it starts
-#: afresh; about 20 MB together.
-REMEMBERED_PIECES, REMEMBERED_CHUNKS = 80_000, 20_000
+#: afresh; about 70 MB together.
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 300_000, 50_000
 
 
 def byte_letters() -> dict[int, str]:
