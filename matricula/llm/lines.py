@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matricula.llm.keyfilter import key_bits, may_have
-from matricula.llm.similar import similar_components
+from matricula.llm.similar import MARKS, similar_components
 from matricula.llm.sketches import band_keys, sketch
 from matricula.llm.words import mix, slices
 from matricula.plans.lineage import reliable_checkpoint
@@ -74,33 +74,50 @@ class Lines:
         total = np.append(np.uint64(0), np.cumsum(mix(self.shingles)))
         self.names = mix(total[self.bounds[1:]] - total[self.bounds[:-1]]).view(np.int64)
 
-    def set_sizes(self) -> np.ndarray:
-        """Number of distinct shingles of each line."""
-        # Line number and shingle side by side in one number sort fast together.
-        sizes = np.zeros(len(self.starts), np.int32)
-        part = 1 << (64 - 8 * SHINGLE)
-        for i in range(0, len(sizes), part):
-            bounds = self.bounds[i:i + part + 1]
-            owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
-            keys = np.sort(owner << np.uint64(8 * SHINGLE) | self.shingles[bounds[0]:bounds[-1]])
-            new = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-            sizes[i:i + part] = np.bincount((new >> np.uint64(8 * SHINGLE)).astype(np.int64), minlength=len(bounds) - 1)
-        return sizes
-
     def line(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
 
+def outlines(elements: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct shingles of each line, and their parity marks (see ``similar.within_reach``)."""
+    # Line number and shingle side by side in one number sort fast together.
+    sizes, marks = np.zeros(len(bounds) - 1, np.int32), np.zeros((len(bounds) - 1, MARKS), np.uint64)
+    width, part = np.uint64(8 * SHINGLE), 1 << (64 - 8 * SHINGLE)
+    for i in range(0, len(sizes), part):
+        ends = bounds[i:i + part + 1]
+        owner = np.repeat(np.arange(len(ends) - 1, dtype=np.uint64), np.diff(ends))
+        keys = np.sort(owner << width | elements[ends[0]:ends[-1]])
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        sizes[i:i + part] = number = np.bincount((keys >> width).astype(np.int64), minlength=len(ends) - 1)
+        spread = mix(keys & np.uint64((1 << 8 * SHINGLE) - 1))
+        bit, word = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(6)) % np.uint64(MARKS)
+        for w in range(MARKS):
+            marks[i:i + part, w] = np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), np.cumsum(number) - number)
+    return sizes, marks
+
+
+def _lists(rows: np.ndarray, values: np.ndarray) -> pa.Array:
+    """A list column with one row of ``values`` where ``rows`` is true, and empty lists elsewhere."""
+    offsets = np.append(0, np.cumsum(rows) * values.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.view(np.int64).ravel())
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All lines by name; the first of equal lines nearby also has its set size, marks and bands."""
     for batch in batches:
         for first, _, data, offsets in slices(batch.column("text")):
             lines = Lines(data, offsets)
-            bands = band_keys(sketch(lines.shingles, lines.bounds, BINS), BAND_ROWS).view(np.int64)
+            new = np.zeros(len(lines.names), bool)
+            new[np.unique(lines.names, return_index=True)[1]] = True
+            lengths = np.diff(lines.bounds)
+            elements, bounds = lines.shingles[np.repeat(new, lengths)], np.append(0, np.cumsum(lengths[new]))
+            size = np.zeros(len(new), np.int32)
+            size[new], marks = outlines(elements, bounds)
             rows = pa.array(first + lines.text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(rows), batch.column("row_key").take(rows), pa.array(lines.number), pa.array(lines.names),
-                 pa.array(lines.set_sizes()), pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BINS // BAND_ROWS, dtype=np.int32), bands.ravel())],
-                ["doc_id", "row_key", "number", "id", "size", "bands"])
+                 pa.array(size), _lists(new, marks), _lists(new, band_keys(sketch(elements, bounds, BINS), BAND_ROWS))],
+                ["doc_id", "row_key", "number", "id", "size", "marks", "bands"])
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -114,18 +131,19 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iter
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without the lines whose numbers the last column lists."""
     for batch in batches:
         texts, total, removed = [], [], []
-        for text, drop in zip(batch.column("text"), batch.column("drop"), strict=True):
+        for text, drop in zip(batch.column("text"), batch.columns[-1], strict=True):
             lines = text.as_py().split("\n") if text.is_valid else []
             total.append(len(lines))
             gone = set(drop.as_py() or ())
             removed.append(len(gone))
             texts.append("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text.as_py())
-        columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"text": pa.array(texts, pa.string())}
-        del columns["drop"]
+        names = batch.schema.names[:-1]
+        columns = [pa.array(texts, pa.string()) if n == "text" else c for n, c in zip(names, batch.columns[:-1], strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [*columns.values(), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], [*columns, "n_lines", "n_removed"])
+            [*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64())], [*names, "n_lines", "n_removed"])
 
 
 def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -143,24 +161,26 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    texts = keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "row_key", "text")
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key.alias("row_key"), "text")
     lines = reliable_checkpoint(texts.mapInArrow(
-        _signatures, "doc_id long, row_key long, number int, id long, size int, bands array<long>"))
+        _signatures, "doc_id long, row_key long, number int, id long, size int, marks array<long>, bands array<long>"))
+    distinct = lines.where("size > 0")
 
     def items_of(ids: DataFrame) -> DataFrame:
         bits = docs.sparkSession.sparkContext.broadcast(key_bits(ids, "id"))
         found = texts.select("text").mapInArrow(lambda it: _wanted_lines(it, bits.value), "id long, item binary")
         return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
-    sizes = lines.select("id", "size").dropDuplicates(["id"])
-    similar = similar_components(lines.select("id", "bands"), items_of, percent, line_set, sizes)
+    sets = distinct.select("id", "size", "marks").dropDuplicates(["id"])
+    similar = similar_components(distinct.select("id", "bands"), items_of, percent, line_set, sets)
     places = lines.select("id", F.struct("doc_id", "row_key", "number").alias("place")).join(similar, "id", "left").select(
         F.coalesce("component", "id").alias("group"), "place")
     firsts = places.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    key = "row_" + "_".join(docs.columns)  # Longer than every column, so it can't clash.
     drops = (
         places.join(firsts.select("group", "first"), "group").where("not (place <=> first)")
-        .groupBy(F.col("place.row_key").alias("row_key")).agg(F.collect_set("place.number").alias("drop"))
+        .groupBy(F.col("place.row_key").alias(key)).agg(F.collect_set("place.number").alias(f"{key}_lines"))
     )
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return keyed.join(drops, "row_key", "left").drop("row_key").mapInArrow(_without_lines, schema)
+    return docs.withColumn(key, row_key).join(drops, key, "left").drop(key).mapInArrow(_without_lines, schema)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm.components import connected_components
@@ -21,6 +21,8 @@ from matricula.llm.keyfilter import key_bits, may_have
 from matricula.plans.lineage import reliable_checkpoint
 
 BLOCK = 128
+#: 64-bit words of the parity marks that rule out pairs before their items are fetched.
+MARKS = 8
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
@@ -61,14 +63,15 @@ def open_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
         members.select("bucket", "id").join(components, "id", "left")
         .select("bucket", "id", F.coalesce("component", "id").alias("component"))
     )
+    # Two full hashes over all members tell the buckets apart.
     parts = named.groupBy("bucket", "component").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").bitwiseAND(0xFFFFFFFF)).alias("mark"))
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
     mixed = (
         parts.groupBy("bucket")
-        .agg(F.sum("n").alias("n"), F.sum("mark").alias("mark"), F.count(F.lit(1)).alias("parts"),
+        .agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"), F.count(F.lit(1)).alias("parts"),
              F.max(F.struct("n", "component")).alias("main"))
         .where("parts > 1 and n > 3")
-        .groupBy("n", "mark").agg(F.min(F.struct("bucket", "main")).alias("one"))
+        .groupBy("n", "x", "y").agg(F.min(F.struct("bucket", "main")).alias("one"))
         .select("one.bucket", F.col("one.main.component").alias("main"),
                 F.ceil(F.col("n") / BLOCK).cast("int").alias("wide"),
                 F.ceil((F.col("n") - F.col("one.main.n")) / BLOCK).cast("int").alias("long"))
@@ -89,30 +92,54 @@ def unpacked(item: bytes) -> np.ndarray:
     return np.frombuffer(item, np.uint64)
 
 
-def close_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets don't differ too much in size to reach the similarity."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}")), side)
-    return pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
+def within_reach(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar, by their sizes and parity marks.
+
+    Each member of a set flips one bit of its ``marks``.  Members in both sets cancel out, so the
+    marks differ in no more bits than there are members in one set only.  The test never
+    refuses a similar pair.
+    """
+    differing = " + ".join(f"bit_count(a.marks[{i}] ^ b.marks[{i}])" for i in range(MARKS))
+    return F.expr(
+        f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
+        f" AND {100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)")
+
+
+def pairs_within_reach(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets can be similar by their ``outlines (id, size, marks)``."""
+    return (
+        pairs.select(F.col("a").alias("low"), F.col("b").alias("high"))
+        .join(outlines.alias("a"), F.col("low") == F.col("a.id")).join(outlines.alias("b"), F.col("high") == F.col("b.id"))
+        .where(within_reach(percent)).select(F.col("low").alias("a"), F.col("high").alias("b"))
+    )
+
+
+def blocks_within_reach(blocks: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``open_blocks`` with a possible partner in another component of their block."""
+    rows = reliable_checkpoint(blocks.join(outlines, "id"))
+    sides = rows.where("outer"), rows.where("not outer")
+    meet = F.expr("a.bucket = b.bucket AND a.i = b.i AND a.j = b.j AND a.component <> b.component") & within_reach(percent)
+    kept = [x.alias("a").join(y.alias("b"), meet, "left_semi") for x, y in (sides, sides[::-1])]
+    return kept[0].union(kept[1]).select(blocks.columns)
 
 
 def similar_components(
     signed: DataFrame, items_of: Callable[[DataFrame], DataFrame], percent: int, set_of: Callable[[bytes], np.ndarray] = unpacked,
-    sizes: DataFrame | None = None,
+    outlines: DataFrame | None = None,
 ) -> DataFrame:
     """``(id, component)`` of all ids linked by a Jaccard similarity of ``percent`` or more.
 
     ``signed (id, bands)`` proposes what to compare: ids that share a band.  ``items_of(ids)``
     returns ``(id, item)`` for the ids of a DataFrame, each once; it may return some more.
     ``set_of(item)`` is the sorted array of the distinct members of an item's whole set.  With
-    ``sizes (id, size)`` of these sets, items are fetched only for pairs close enough in size,
-    and again for the few that must be compared in blocks.
+    ``outlines (id, size, marks)`` of these sets, items are fetched only for pairs that can be
+    similar, and again for the few that must be compared in blocks.
     """
     members = reliable_checkpoint(shared_buckets(signed))
     pairs = end_pairs(members)
-    if sizes is not None:
-        pairs = reliable_checkpoint(close_in_size(pairs, sizes, percent))
-    wanted = members.select("id") if sizes is None else pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    if outlines is not None:
+        pairs = reliable_checkpoint(pairs_within_reach(pairs, outlines, percent))
+    wanted = members.select("id") if outlines is None else pairs.select(F.explode(F.array("a", "b")).alias("id"))
     items = reliable_checkpoint(items_of(wanted.distinct()))
     both = (
         pairs.join(items.select(F.col("id").alias("a"), F.col("item").alias("left")), "a")
@@ -120,10 +147,11 @@ def similar_components(
     )
     links = reliable_checkpoint(both.mapInArrow(lambda it: _confirm(it, percent, set_of), "a long, b long"))
     found = connected_components(links)
-    blocks = reliable_checkpoint(open_blocks(members, found))
+    blocks = open_blocks(members, found)
+    blocks = reliable_checkpoint(blocks if outlines is None else blocks_within_reach(blocks, outlines, percent))
     if blocks.isEmpty():
         return found
-    if sizes is not None:
+    if outlines is not None:
         # Spark deletes the shuffle files of finished jobs once the driver has collected their plans.
         members.sparkSession.sparkContext._jvm.System.gc()
         items = reliable_checkpoint(items_of(blocks.select("id").distinct()))
