@@ -88,11 +88,11 @@ def outlines(elements: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
         owner = np.repeat(np.arange(len(ends) - 1, dtype=np.uint64), np.diff(ends))
         keys = np.sort(owner << width | elements[ends[0]:ends[-1]])
         keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        sizes[i:i + part] = number = np.bincount((keys >> width).astype(np.int64), minlength=len(ends) - 1)
+        owner = keys >> width
+        sizes[i:i + part] = np.bincount(owner.astype(np.int64), minlength=len(ends) - 1)
         spread = mix(keys & np.uint64((1 << 8 * SHINGLE) - 1))
-        bit, word = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(6)) % np.uint64(MARKS)
-        for w in range(MARKS):
-            marks[i:i + part, w] = np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), np.cumsum(number) - number)
+        place = owner.astype(np.int64) * MARKS + (spread >> np.uint64(6) & np.uint64(MARKS - 1)).astype(np.int64)
+        np.bitwise_xor.at(marks[i:i + part].reshape(-1), place, np.uint64(1) << (spread & np.uint64(63)))
     return sizes, marks
 
 

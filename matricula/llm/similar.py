@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.llm.components import connected_components
@@ -21,7 +21,7 @@ from matricula.llm.keyfilter import key_bits, may_have
 from matricula.plans.lineage import reliable_checkpoint
 
 BLOCK = 128
-#: 64-bit words of the parity marks that rule out pairs before their items are fetched.
+#: 64-bit words, a power of two, of the parity marks that rule out pairs before their items are fetched.
 MARKS = 8
 
 
@@ -123,6 +123,11 @@ def blocks_within_reach(blocks: DataFrame, outlines: DataFrame, percent: int) ->
     return kept[0].union(kept[1]).select(blocks.columns)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs, which it does once the driver has collected their plans."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def similar_components(
     signed: DataFrame, items_of: Callable[[DataFrame], DataFrame], percent: int, set_of: Callable[[bytes], np.ndarray] = unpacked,
     outlines: DataFrame | None = None,
@@ -135,7 +140,9 @@ def similar_components(
     ``outlines (id, size, marks)`` of these sets, items are fetched only for pairs that can be
     similar, and again for the few that must be compared in blocks.
     """
+    spark = signed.sparkSession
     members = reliable_checkpoint(shared_buckets(signed))
+    free_shuffles(spark)
     pairs = end_pairs(members)
     if outlines is not None:
         pairs = reliable_checkpoint(pairs_within_reach(pairs, outlines, percent))
@@ -146,21 +153,23 @@ def similar_components(
         .join(items.select(F.col("id").alias("b"), F.col("item").alias("right")), "b")
     )
     links = reliable_checkpoint(both.mapInArrow(lambda it: _confirm(it, percent, set_of), "a long, b long"))
+    free_shuffles(spark)
     found = connected_components(links)
     blocks = open_blocks(members, found)
     blocks = reliable_checkpoint(blocks if outlines is None else blocks_within_reach(blocks, outlines, percent))
     if blocks.isEmpty():
         return found
     if outlines is not None:
-        # Spark deletes the shuffle files of finished jobs once the driver has collected their plans.
-        members.sparkSession.sparkContext._jvm.System.gc()
+        free_shuffles(spark)
         items = reliable_checkpoint(items_of(blocks.select("id").distinct()))
     more = (
         blocks.join(items, "id").groupBy("bucket", "i", "j")
         .applyInArrow(lambda t: _compare_block(t, percent, set_of), "a long, b long")
     )
     known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.union(more))
+    found = connected_components(known.union(more))
+    free_shuffles(spark)
+    return found
 
 
 def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
