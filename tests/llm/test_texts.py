@@ -69,10 +69,8 @@ def test_language_model_is_a_distribution_that_beats_single_words(spark):
     assert scored[60].n_tokens == scored[61].n_tokens == 1 and scored[60].n_known == 1 and scored[60].train_tokens == 40 * 31 + 1
     assert all(s.score < 0 for s in scored)
     # The chances of every known word and of one unknown word of each class, after the border, add up to 1.
-    model, counts = language_model.fit_classes(docs(spark, texts[:40]))
-    keys = np.array([c.word for c in counts.collect()]).view(np.uint64)
-    number = np.array([c.n for c in counts.collect()])
-    of = model.class_of[language_model._units(keys, model.own)]
+    model, known = language_model.fit_classes(docs(spark, texts[:40]))
+    number, of = np.array([(w.n, w.kind) for w in known.collect()]).T
     step = 10 ** model.steps[language_model.CLASSES - 1]
     inner = range(language_model.CLASSES - 1)
     total = (step[of] * (number + 0.5) / 10 ** model.sizes[of]).sum() + sum(step[c] * 0.5 / 10 ** model.sizes[c] for c in inner)
@@ -80,6 +78,42 @@ def test_language_model_is_a_distribution_that_beats_single_words(spark):
     assert language_model.score_texts(docs(spark, ["a b"]), docs(spark, ["a"]).limit(0)).head().train_tokens == 0
 
 
+def test_rare_words_join_the_class_of_words_used_alike(monkeypatch):
+    monkeypatch.setattr(language_model, "CLASSES", 3)
+
+    def keys(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return language_model._keys(language_model.split_words(data, np.array([0, len(data)]), fold_case=True))
+
+    # Class 0 has things, class 1 has acts, class 2 is the border; every unknown ending starts in class 0.
+    own, kinds = keys("thing1 act1 thing2 act2"), np.array([0, 1, 0, 1])
+    order = np.argsort(own)
+    own, kinds, endings = own[order], kinds[order], np.zeros(language_model.ENDINGS, np.int64)
+    steps = language_model._log_steps(np.array([[1, 90, 9], [90, 1, 9], [9, 9, 0]]))
+    text = pa.record_batch({"text": ["thing1 rareish thing2 rareish thing1", "act1 oddish act2", None]})
+    found = {}
+    for batch in language_model._contexts([text], own, kinds, endings):
+        for row in batch.to_pylist():
+            found.setdefault(row["word"], []).append({"context": row["context"], "n": row["n"]})
+    lists = pa.record_batch({"word": list(found), "contexts": list(found.values())})
+    rows = [r for b in language_model._likeliest([lists], own, kinds, steps, np.log10([100, 100, 18])) for r in b.to_pylist()]
+    got = {r["word"]: (r["n"], r["kind"]) for r in rows}
+    want = {"thing1": (2, 0), "thing2": (1, 0), "act1": (1, 1), "act2": (1, 1), "rareish": (2, 1), "oddish": (1, 0)}
+    assert got == {int(keys(w).view(np.int64)[0]): v for w, v in want.items()}
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, monkeypatch):
+    r = random.Random(6)
+    texts = [sentence(r) for _ in range(30)] + ODD
+    want = language_model.score_texts(docs(spark, texts), docs(spark, texts[:20])).orderBy("doc_id").collect()
+    steps = language_model.fit_classes(docs(spark, texts[:20]))[0].steps
+    monkeypatch.setattr(language_model, "FREQUENT", 5)
+    monkeypatch.setattr(language_model, "_log_steps", lambda table: steps)
+    got = language_model.score_texts(docs(spark, texts), docs(spark, texts[:20])).orderBy("doc_id").collect()
+    for a, b in zip(want, got, strict=True):
+        assert a[:4] == b[:4] and abs(a.base_score - b.base_score) < 1e-6 * abs(a.base_score)
+
+
 def test_benchmark_items_with_changed_slots(spark):
     item = "Yesterday Anna bought 12 apples and 5 pears, then Anna gave 12 apples to her neighbour Marco for 3 euros."
     texts = [
