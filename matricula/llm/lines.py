@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matricula.llm.keyfilter import key_bits, may_have
-from matricula.llm.similar import MARKS, similar_components
+from matricula.llm.similar import MARKS, free_shuffles, similar_components
 from matricula.llm.sketches import band_keys, sketch
 from matricula.llm.words import mix, slices
 from matricula.plans.lineage import reliable_checkpoint
@@ -176,11 +176,15 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     similar = similar_components(distinct.select("id", "bands"), items_of, percent, line_set, sets)
     places = lines.select("id", F.struct("doc_id", "row_key", "number").alias("place")).join(similar, "id", "left").select(
         F.coalesce("component", "id").alias("group"), "place")
-    firsts = places.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    # Written tables let Spark drop the shuffles behind them before whole texts are joined.
+    firsts = reliable_checkpoint(
+        places.groupBy("group").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("group", "first"))
+    free_shuffles(docs.sparkSession)
     key = "row_" + "_".join(docs.columns)  # Longer than every column, so it can't clash.
-    drops = (
-        places.join(firsts.select("group", "first"), "group").where("not (place <=> first)")
-        .groupBy(F.col("place.row_key").alias(key)).agg(F.collect_set("place.number").alias(f"{key}_lines"))
-    )
+    drops = reliable_checkpoint(
+        places.join(firsts, "group").where("not (place <=> first)")
+        .groupBy(F.col("place.row_key").alias("row")).agg(F.collect_set("place.number").alias("numbers"))
+    ).select(F.col("row").alias(key), F.col("numbers").alias(f"{key}_lines"))
+    free_shuffles(docs.sparkSession)
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())])
     return docs.withColumn(key, row_key).join(drops, key, "left").drop(key).mapInArrow(_without_lines, schema)
