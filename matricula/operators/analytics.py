@@ -23,6 +23,16 @@ def _category_rows(enrollments: DataFrame, courses: DataFrame, categories: DataF
     ).join(categories.select("category_id", F.col("name").alias("category")), "category_id")
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` before they are grouped by these.
+
+    For keys that seldom repeat: grouping them where they are read would hold a whole file's keys
+    in the memory of one task and merge next to nothing.  The number of partitions is given, so
+    that they aren't joined to large ones again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def distinct_participants_by_category(
     enrollments: DataFrame, courses: DataFrame, categories: DataFrame
 ) -> DataFrame:
@@ -58,8 +68,9 @@ def duplicate_participant_groups(participants: DataFrame) -> DataFrame:
 
 
 def duplicate_enrollment_pairs(enrollments: DataFrame) -> DataFrame:
+    stored = enrollments.where(F.col("participant_id").isNotNull() & F.col("course_id").isNotNull())
     return (
-        enrollments.where(F.col("participant_id").isNotNull() & F.col("course_id").isNotNull())
+        _dealt(stored.select("participant_id", "course_id", "enrollment_id"), "participant_id", "course_id")
         .groupBy("participant_id", "course_id")
         .agg(F.count(F.lit(1)).alias("enrollments"), F.min("enrollment_id").alias("first_enrollment_id"))
         .where(F.col("enrollments") >= 2)
