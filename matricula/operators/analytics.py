@@ -37,9 +37,10 @@ def distinct_participants_by_category(
     enrollments: DataFrame, courses: DataFrame, categories: DataFrame
 ) -> DataFrame:
     # Each pair once, before the courses' ids decide where a row goes.
-    pairs = enrollments.dropDuplicates(["course_id", "participant_id"])
-    rows = _category_rows(pairs, courses, categories)
-    return rows.groupBy("category_id", "category").agg(
+    pairs = _dealt(enrollments.select("course_id", "participant_id"), "course_id", "participant_id").distinct()
+    pairs = pairs.withColumn("enrolled_on", F.lit(None).cast("date"))
+    rows = _category_rows(pairs, courses, categories).select("category_id", "category", "participant_id")
+    return _dealt(rows, "category_id", "participant_id").groupBy("category_id", "category").agg(
         F.count_distinct("participant_id").alias("participants"))
 
 

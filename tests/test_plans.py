@@ -36,7 +36,7 @@ def test_no_all_pairs_join_and_no_python(spark, small_dir, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-@pytest.mark.parametrize("name", ["duplicate_enrollment_pairs"])
+@pytest.mark.parametrize("name", ["duplicate_enrollment_pairs", "distinct_participants_by_category"])
 def test_rare_keys_are_dealt_out_before_they_are_grouped(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert plan.rindex("REPARTITION_BY_NUM") > plan.rindex("Aggregate")
