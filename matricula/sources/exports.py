@@ -42,6 +42,8 @@ WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+#: One task reads a whole file back, because its fields may hold line breaks.
+ROWS_PER_FILE = 1_000_000
 # On read an unquoted empty field is null and a quoted one is ''; the null
 # token is a control character that never stands alone in a field.
 READ_OPTIONS = {
@@ -63,7 +65,7 @@ def labelled(df: DataFrame, headers: dict[str, str], columns: list[str]) -> Data
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).mode("errorifexists").csv(path)
 
 
 def export_participants(participants: DataFrame, path: str, include_password_hash: bool = False) -> None:

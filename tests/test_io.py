@@ -42,6 +42,13 @@ def test_export_round_trip(spark, tmp_path, odd_people):
     assert "password_hash" not in back2.columns
 
 
+def test_exports_are_cut_into_files(spark, tmp_path, odd_people, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 1)
+    people = odd_people.coalesce(1)
+    exports.export_participants(people, str(tmp_path / "people"))
+    assert len(list((tmp_path / "people").glob("*.csv"))) == people.count() > 1
+
+
 def test_reports_as_text(spark, tmp_path, odd_people):
     path = str(tmp_path / "report")
     exports.report_participants(odd_people, path)
