@@ -49,6 +49,15 @@ def test_exports_are_cut_into_files(spark, tmp_path, odd_people, monkeypatch):
     assert len(list((tmp_path / "people").glob("*.csv"))) == people.count() > 1
 
 
+def test_enrollment_export_is_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 2)
+    rows = [(i, 1, i, None) for i in range(5)]
+    enrollments = spark.createDataFrame(rows, schemas.TABLES["enrollments"]).coalesce(1)
+    exports.export_enrollments(enrollments, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 3
+    assert {tuple(r) for r in exports.all_readable(*exports.read_enrollment_export(spark, str(tmp_path / "export"))).collect()} == set(rows)
+
+
 def test_reports_as_text(spark, tmp_path, odd_people):
     path = str(tmp_path / "report")
     exports.report_participants(odd_people, path)
