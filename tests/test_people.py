@@ -36,6 +36,15 @@ def test_blocks_of_active_participants(spark):
     assert pairs == {tuple(r) for r in related.shared_participants(taken).collect()} and len(pairs) == 780
 
 
+def test_pairs_of_courses_in_parts(spark, monkeypatch):
+    rows = [(p, c) for p in range(12) for c in range(0, 40, p % 5 + 1)]
+    enrollments = spark.createDataFrame(rows, "participant_id long, course_id long")
+    courses = spark.createDataFrame([(c, f"course {c}") for c in range(40)], "course_id long, name string")
+    whole = {tuple(r) for r in related.related_courses(enrollments, courses).collect()}
+    monkeypatch.setattr(related, "_parts", lambda taken: 3)
+    assert {tuple(r) for r in related.related_courses(enrollments, courses).collect()} == whole and len(whole) == 200
+
+
 def test_merged_participants(spark, tables_dir, tmp_path):
     groups = defaultdict(list)
     for p in sorted(model.rows(tables_dir, "participants"), key=lambda p: p["participant_id"]):
