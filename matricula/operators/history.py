@@ -42,19 +42,15 @@ def enrollments_with_course_version(enrollments: DataFrame, history: DataFrame)
 
     A version counts from its own day (UTC) on, a stored course from ever; of several the latest
     counts.  The versions that no date leads to are dropped first, which leaves a course at most
-    one version per day; these are looked up as one list per course.
+    one version per day, so an enrollment meets one at most.
     """
     shown = ("version", "name", "duration_hours", "category_id")
     begins = F.coalesce(utc_day("changed_at"), F.lit("0001-01-01").cast("date"))
     later = Window.partitionBy("course_id").orderBy("version").rowsBetween(1, Window.unboundedFollowing)
-    dated = history.select("course_id", *shown, begins.alias("begins")).withColumn("until", F.min("begins").over(later))
-    lists = dated.where("until is null or begins < until").groupBy("course_id").agg(
-        F.collect_list(F.struct("begins", "until", *shown)).alias("versions"))
-    day = F.col("enrolled_on")
-    found = F.filter("versions", lambda v: (v["begins"] <= day) & (v["until"].isNull() | (day < v["until"])))
-    # An index beyond the list's end gives null.
-    return enrollments.join(lists, "course_id", "left").withColumn("then", F.get(found, F.lit(0))).select(
-        "enrollment_id", "course_id", "participant_id", "enrolled_on", *[f"then.{c}" for c in shown])
+    dated = history.select("course_id", *shown, begins.alias("begins")).withColumn("until", F.min("begins").over(later)).where(
+        "until is null or begins < until").withColumnRenamed("course_id", "_course")
+    then = F.expr("course_id = _course and begins <= enrolled_on and (until is null or enrolled_on < until)")
+    return enrollments.join(dated, then, "left").select("enrollment_id", "course_id", "participant_id", "enrolled_on", *shown)
 
 
 def changed_values(table: str, stored: DataFrame, changes: DataFrame) -> DataFrame:

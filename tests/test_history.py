@@ -79,3 +79,12 @@ def test_version_on_the_enrollment_date(spark):
     rows = history.enrollments_with_course_version(enrolled, versions).orderBy("enrollment_id").collect()
     assert [r.name for r in rows] == ["a", "c", "c", "e", "e", "e", "e", None, "x", None, None, None]
     assert [r.version for r in rows][:3] == [1, 3, 3] and rows[8].duration_hours == 7
+
+
+def test_versions_of_a_course_are_not_gathered_in_one_row(spark):
+    versions = spark.range(3).selectExpr(
+        "1L as course_id", "int(id) + 1 as version", "timestamp_seconds(id * 86400) as changed_at", "'a' as name", "7 as duration_hours", "8L as category_id")
+    enrolled = spark.range(5).selectExpr("id as enrollment_id", "1L as course_id", "9L as participant_id", "date_from_unix_date(int(id)) as enrolled_on")
+    found = history.enrollments_with_course_version(enrolled, versions)
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.version for r in found.orderBy("enrollment_id").collect()] == [1, 2, 3, 3, 3]
