@@ -296,9 +296,10 @@ def decide_enrollments(
     enrollment_requests: DataFrame, enrollments: DataFrame, participants: DataFrame, courses: DataFrame
 ) -> DataFrame:
     """Enroll requests with parsed ids, ``status`` and ``errors`` (no ids yet)."""
-    reqs = requests_of(enrollment_requests, "enroll").select(
+    # Written, as several steps below need them: their size tells Spark whether to broadcast them.
+    reqs = reliable_checkpoint(requests_of(enrollment_requests, "enroll").select(
         "seq", "received_at",
-        parse_int("participant_id").alias("participant_id"), parse_int("course_id").alias("course_id"))
+        parse_int("participant_id").alias("participant_id"), parse_int("course_id").alias("course_id")))
     pair = ["participant_id", "course_id"]
     # Only pairs the batch asks for matter: filter the enrollments to them first
     # (a broadcast semi join when the batch is small) instead of aggregating
@@ -309,7 +310,9 @@ def decide_enrollments(
         "_held", F.lit(True))
     people = participants.select("participant_id", F.lit(True).alias("_person"))
     titles = courses.select("course_id", F.lit(True).alias("_course"))
-    reqs = reqs.join(held, pair, "left").join(people, "participant_id", "left").join(titles, "course_id", "left")
+    # Written, so that the enrollments are read once.
+    reqs = reliable_checkpoint(
+        reqs.join(held, pair, "left").join(people, "participant_id", "left").join(titles, "course_id", "left"))
     stored_pair = F.coalesce("_held", F.lit(False))
     person_unknown = F.col("_person").isNull()
     course_unknown = F.col("_course").isNull()

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from matricula import jobs
+from matricula.operators import changes as chg
 
 PLAIN_JOBS = [
     "top_courses", "enrollments_by_category", "monthly_enrollments", "dashboard", "chart_series",
@@ -53,3 +54,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "enrolled_on" not in plan
     search = _plan(jobs.search_participants(spark, small_dir))
     assert "password_hash" not in search
+
+
+def test_stored_enrollments_are_read_once_to_decide_requests(spark, tmp_path):
+    spark.sql("select 1L as enrollment_id, 7L as participant_id, 3L as course_id").write.parquet(str(tmp_path / "enrolled"))
+    requests = spark.sql("""
+        select id as seq, 'enroll' as kind, '7' as participant_id, string(2 + id) as course_id, timestamp_seconds(id) as received_at
+        from range(3)""")
+    decided = chg.decide_enrollments(
+        requests, spark.read.parquet(str(tmp_path / "enrolled")), spark.sql("select 7L as participant_id"), spark.sql("select id as course_id from range(4)"))
+    assert not any("/enrolled/" in file for file in decided.inputFiles())
+    assert [r.errors for r in decided.orderBy("seq").collect()] == [[], ["already_enrolled"], ["course_unknown"]]
